@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ship_package
+
 
 def _reduce(counts: dict[str, int], k: int) -> dict[str, int]:
     if len(counts) <= k:
@@ -45,5 +47,6 @@ def frequent_items(df: DataFrame, column: str, k: int = 5000) -> DataFrame:
     Every item whose true count exceeds N/(k+1) appears, and no estimate is
     above the truth or more than N/(k+1) below it.
     """
+    ship_package(df.sparkSession)
     parts = df.select(column).mapInPandas(_summaries(column, k), "item string, count bigint")
     return parts.groupBy("item").agg(F.sum("count").cast("bigint").alias("count"))

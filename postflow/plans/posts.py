@@ -23,6 +23,7 @@ from ..operators.sampling import sample_by_id
 from ..operators.scoring import score_by_join, with_score, with_sentiment
 from ..operators.sequence import with_sequence
 from ..schema import POST_COLUMNS
+from ..session import ship_package
 from ..sources import tables
 from .enrich import enrich
 
@@ -147,6 +148,8 @@ def utc_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_source(spark: SparkSession, folder: str, full_entities: bool = False) -> DataFrame:
     """The client app of each post, from the text of its source link."""
+    if full_entities:
+        ship_package(spark)
     p = tables.posts(spark, folder)
     return p.select("id", "source", client_name("source", full_entities).alias("client"))
 
@@ -299,3 +302,126 @@ def keyword_sentiment(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("sentiment") == S.NEGATIVE, 1)).alias("negative"),
         F.count(F.when(F.col("sentiment") == S.NEUTRAL, 1)).alias("neutral"),
     )
+
+
+# Reference SQL (DuckDB) for jobs whose result SQL states exactly ------------
+
+LEXICON_WEIGHTS_SQL = """
+SELECT lower(value) AS word,
+       CAST(sum(CASE WHEN list = 'positive' THEN 1 ELSE -1 END) AS INTEGER) AS weight
+FROM word_lists
+WHERE list IN ('positive', 'negative') AND value <> ''
+GROUP BY lower(value)
+"""
+
+_TEXT_SCORES_SQL = """
+WITH w AS ({weights}),
+d AS (SELECT DISTINCT {text} AS t FROM posts WHERE text IS NOT NULL),
+s AS (
+  SELECT d.t, CAST(coalesce(sum(w.weight), 0) AS INTEGER) AS score
+  FROM d, unnest(string_split(d.t, ' ')) AS u(tok)
+  LEFT JOIN w ON w.word = u.tok
+  GROUP BY d.t
+)
+"""
+
+SENTIMENT_SCORE_SQL = _TEXT_SCORES_SQL.format(weights=LEXICON_WEIGHTS_SQL, text="text") + """
+SELECT p.id, CASE WHEN p.text IS NULL THEN NULL ELSE coalesce(s.score, 0) END AS score
+FROM posts p LEFT JOIN s ON s.t = p.text
+"""
+
+SENTIMENT_LABEL_SQL = """
+SELECT id, score,
+       CASE WHEN score > 0 THEN 'positive' WHEN score < 0 THEN 'negative'
+            WHEN score = 0 THEN 'neutral' END AS sentiment
+FROM (""" + SENTIMENT_SCORE_SQL + ")"
+
+SENTIMENT_CASEFOLD_SQL = _TEXT_SCORES_SQL.format(weights=LEXICON_WEIGHTS_SQL, text="lower(text)") + """
+SELECT id, score,
+       CASE WHEN score > 0 THEN 'positive' WHEN score < 0 THEN 'negative'
+            WHEN score = 0 THEN 'neutral' END AS sentiment
+FROM (
+  SELECT p.id, CASE WHEN p.text IS NULL THEN NULL ELSE coalesce(s.score, 0) END AS score
+  FROM posts p LEFT JOIN s ON s.t = lower(p.text)
+)
+"""
+
+_MENTIONS = r"regexp_matches(lower(text), '(^|[^\pL\pN_])skyrail($|[^\pL\pN_])')"
+
+KEYWORD_TRACK_SQL = f"SELECT id, text FROM posts WHERE text IS NOT NULL AND {_MENTIONS}"
+
+POST_SEARCH_SQL = (
+    "SELECT id, '@' || \"user\".screenName || ':' || text AS line FROM posts "
+    f"WHERE text IS NOT NULL AND {_MENTIONS}"
+)
+
+HASHTAG_RECORDS_SQL = """
+SELECT id, CAST(g.pos - 1 AS INTEGER) AS pos, hashtagEntities[g.pos].text AS tag
+FROM posts, generate_series(1, len(hashtagEntities)) AS g(pos)
+WHERE len(hashtagEntities) > 0
+"""
+
+TIME_OF_DAY_SQL = """
+SELECT id, createdAt, strftime(make_timestamp(createdAt * 1000), '%H:%M:%S') AS time_of_day
+FROM posts
+"""
+
+_CLIENT = r"""
+CASE WHEN regexp_matches(source, '(?is)<a(?:\s(?:[^>"'']|"[^"]*"|''[^'']*'')*)?>')
+THEN trim(regexp_replace(
+  replace(replace(replace(replace(replace(
+    regexp_replace(
+      regexp_extract(source, '(?is)<a(?:\s(?:[^>"'']|"[^"]*"|''[^'']*'')*)?>(.*?)(?:</a\s*>|\z)', 1),
+      '<(?:[^>"'']|"[^"]*"|''[^'']*'')*>', '', 'g'),
+    '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&amp;', '&'),
+  '\s+', ' ', 'g'))
+END
+"""
+
+CLIENT_SOURCE_SQL = f"SELECT id, source, {_CLIENT} AS client FROM posts"
+
+PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id NULLS LAST, createdAt NULLS LAST, retweetCount NULLS LAST) AS INTEGER) AS rank,
+       id, createdAt, text, retweetCount
+FROM posts
+ORDER BY id NULLS LAST, createdAt NULLS LAST, retweetCount NULLS LAST
+LIMIT 20
+"""
+
+SEQUENCE_KEY_SQL = """
+SELECT seq, CAST(seq AS VARCHAR) AS key, id, createdAt FROM (
+  SELECT CAST(row_number() OVER (ORDER BY createdAt NULLS LAST, id NULLS LAST) - 1 AS BIGINT) AS seq, id, createdAt
+  FROM posts)
+"""
+
+ENRICH_LANDED_POSTS_SQL = (
+    _TEXT_SCORES_SQL.format(weights=LEXICON_WEIGHTS_SQL, text="text")
+    + """
+, p AS (SELECT DISTINCT * FROM posts)
+SELECT p.id,
+       strftime(make_timestamp(p.createdAt * 1000), '%H:%M:%S') AS createdAt,
+       p.text, p.lang,
+       CASE WHEN sc.score > 0 THEN 'positive' WHEN sc.score < 0 THEN 'negative'
+            WHEN sc.score = 0 THEN 'neutral' END AS sentiment,
+       """
+    + _CLIENT.replace("source", "p.source")
+    + """ AS source,
+       p."user".location AS location, p.retweetCount
+FROM p LEFT JOIN (
+  SELECT q.text, CASE WHEN q.text IS NULL THEN NULL ELSE coalesce(s.score, 0) END AS score
+  FROM (SELECT DISTINCT text FROM posts) q LEFT JOIN s ON s.t = q.text
+) sc ON sc.text IS NOT DISTINCT FROM p.text
+"""
+)
+
+ATTRIBUTE_OUTER_JOIN_SQL = """
+WITH a AS (SELECT DISTINCT id, createdAt FROM posts WHERE createdAt IS NOT NULL),
+b AS (SELECT DISTINCT id, text FROM posts WHERE text IS NOT NULL),
+c AS (SELECT DISTINCT id, lang FROM posts WHERE lang IS NOT NULL),
+d AS (SELECT DISTINCT id, source FROM posts WHERE source IS NOT NULL),
+e AS (SELECT DISTINCT id, retweetCount FROM posts WHERE retweetCount IS NOT NULL),
+f AS (SELECT DISTINCT id, "user".location AS location FROM posts WHERE "user".location IS NOT NULL)
+SELECT id, a.createdAt, b.text, c.lang, d.source, e.retweetCount, f.location
+FROM a FULL OUTER JOIN b USING (id) FULL OUTER JOIN c USING (id) FULL OUTER JOIN d USING (id)
+     FULL OUTER JOIN e USING (id) FULL OUTER JOIN f USING (id)
+"""

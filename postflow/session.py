@@ -81,3 +81,36 @@ def _join(root: str, rel: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + rel
     return os.path.join(root, rel)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Operators that run Python inside tasks (pandas UDFs, ``mapInPandas``,
+    stateful pandas functions) refer to functions of this package.  The
+    package is zipped once per application into the shared checkpoint
+    folder and added with ``addPyFile``, which copies it to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = ensure_checkpoint_dir(spark)
+    if "://" in root and not root.startswith("file:"):
+        raise RuntimeError("install the package on the executors or pass it with --py-files")
+    local_root = root.removeprefix("file:")
+    target = os.path.join(local_root, f"postflow-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("postflow", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -26,7 +26,7 @@ from ..operators.records import parse_records
 from ..operators.scoring import with_sentiment
 from ..plans.posts import load_lexicon
 from ..schema import RECORD_KEY
-from ..session import work_dir
+from ..session import ship_package, work_dir
 from ..sources.topic import TopicSource, read_topic_stream, table_topic
 from .jobs import BOUNDED, _finish
 
@@ -190,6 +190,7 @@ def first_deliveries(posts: DataFrame) -> DataFrame:
     State per post id holds one number and times out four days after the
     post's first record time, so it stays bounded by the watermark.
     """
+    ship_package(posts.sparkSession)
     slim = posts.where(F.col("id").isNotNull()).select(
         "id",
         "createdAt",
