@@ -101,6 +101,7 @@ def duck_rows(con, sql: str) -> Counter:
 
 
 def assert_same_rows(got: Counter, want: Counter) -> None:
+    want = Counter({tuple(_norm(x) for x in k): n for k, n in want.items()})
     if got == want:
         return
     extra = list((got - want).items())[:5]
