@@ -60,6 +60,31 @@ def _run_windows(stream: DataFrame, run: str, trigger: dict) -> tuple[str, str]:
     return out, checkpoint
 
 
+def _buffers(ddl: str):
+    """The state value renamed by position.
+
+    Aggregation buffers share names such as ``count``, so they are renamed
+    with a struct cast, which maps fields by position.
+    """
+    fields = ", ".join(f"{part.strip().split(' ', 1)[0]}:{part.strip().split(' ', 1)[1]}" for part in _split(ddl))
+    return F.col("value").cast(f"struct<{fields}>")
+
+
+def _split(ddl: str) -> list[str]:
+    parts, depth, cur = [], 0, ""
+    for ch in ddl:
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        if ch == "," and depth == 0:
+            parts.append(cur)
+            cur = ""
+        else:
+            cur += ch
+    return parts + [cur]
+
+
 def per_minute_counts(posts: DataFrame, lexicon: S.Lexicon) -> DataFrame:
     scored = with_sentiment(posts, "text", lexicon)
     return scored.groupBy(F.window("created_ts", "1 minute").alias("window"), "sentiment").agg(
@@ -73,8 +98,11 @@ def sentiment_per_minute_stream(spark: SparkSession, folder: str, trigger: dict
     stream = per_minute_counts(post_stream(spark, table_topic(folder)), load_lexicon(spark, folder))
     out, cp = _run_windows(stream, run, trigger or BOUNDED)
     state = spark.read.format("statestore").load(cp)
-    held = state.select(F.col("key.window").alias("window"), F.col("key.sentiment").alias("sentiment"), F.col("value.*"))
-    held = held.toDF("window", "sentiment", "records")
+    held = state.select(
+        F.col("key.window").alias("window"),
+        F.col("key.sentiment").alias("sentiment"),
+        _buffers("records bigint").alias("v"),
+    ).select("window", "sentiment", "v.*")
     rows = spark.read.schema(stream.schema).parquet(out).unionByName(held)
     return rows.select(
         F.col("window.start").alias("window_start"),
@@ -101,9 +129,8 @@ def sentiment_sliding_window_stream(spark: SparkSession, folder: str, trigger: d
     stream = sliding_trend(post_stream(spark, table_topic(folder)), load_lexicon(spark, folder))
     out, cp = _run_windows(stream, run, trigger or BOUNDED)
     state = spark.read.format("statestore").load(cp)
-    held = state.select(F.col("key.window").alias("window"), F.col("value.*")).toDF(
-        "window", "records", "score_sum", "scored", "positive", "negative"
-    )
+    buffers = "records bigint, score_sum bigint, scored bigint, positive bigint, negative bigint"
+    held = state.select(F.col("key.window").alias("window"), _buffers(buffers).alias("v")).select("window", "v.*")
     rows = spark.read.schema(stream.schema).parquet(out).unionByName(held)
     return rows.select(
         F.col("window.start").alias("window_start"),
@@ -138,7 +165,9 @@ def author_sessions_stream(spark: SparkSession, folder: str, trigger: dict | Non
     stream = author_sessions(post_stream(spark, table_topic(folder)))
     out, cp = _run_windows(stream, run, trigger or BOUNDED)
     state = spark.read.format("statestore").load(cp)
-    held = state.select("value.*").toDF("screen_name", "session", "posts")
+    held = state.select(
+        _buffers("screen_name string, session struct<start:timestamp,end:timestamp>, posts bigint").alias("v")
+    ).select("v.*")
     rows = spark.read.schema(stream.schema).parquet(out).unionByName(held)
     return rows.select(
         "screen_name",

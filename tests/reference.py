@@ -164,3 +164,16 @@ def by_group(rows, key) -> dict:
     for r in rows:
         g[key(r)].append(r)
     return g
+
+
+def as_tuple(v):
+    """A pyarrow row value with structs as tuples of their fields, in order."""
+    if isinstance(v, dict):
+        return tuple(as_tuple(x) for x in v.values())
+    if isinstance(v, list):
+        return tuple(as_tuple(x) for x in v)
+    return v
+
+
+def row_tuple(row: dict) -> tuple:
+    return tuple(as_tuple(v) for v in row.values())
