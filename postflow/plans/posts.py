@@ -136,14 +136,9 @@ def time_of_day(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFram
 
 
 def utc_timestamp(spark: SparkSession, folder: str) -> DataFrame:
-    """Creation time of each post as a full UTC date-time and as a timestamp."""
+    """Creation time of each post as a fixed-width UTC date-time, ``…T…Z``."""
     p = tables.posts(spark, folder)
-    return p.select(
-        "id",
-        "createdAt",
-        utc_datetime("createdAt").alias("utc"),
-        millis_to_timestamp("createdAt").alias("created_at"),
-    )
+    return p.select("id", "createdAt", utc_datetime("createdAt").alias("created_utc"))
 
 
 def client_source(spark: SparkSession, folder: str, full_entities: bool = False) -> DataFrame:

@@ -136,18 +136,24 @@ class _Connection:
         finally:
             st.close()
 
+    def _record(self, query_key: str, batch_id: int) -> None:
+        st = self.conn.prepareStatement(f"INSERT INTO {LEDGER_TABLE} (query_key, batch_id) VALUES (?, ?)")
+        try:
+            st.setString(1, query_key)
+            st.setLong(2, batch_id)
+            st.executeUpdate()
+        finally:
+            st.close()
+
+    def record_only(self, query_key: str, batch_id: int) -> None:
+        self._record(query_key, batch_id)
+
     def move_and_record(self, stage: str, target: str, columns: list[str], query_key: str, batch_id: int) -> None:
         cols = ", ".join(f'"{c}"' for c in columns)
         self.conn.setAutoCommit(False)
         try:
             self.execute(f"INSERT INTO {target} ({cols}) SELECT {cols} FROM {stage}")
-            st = self.conn.prepareStatement(f"INSERT INTO {LEDGER_TABLE} (query_key, batch_id) VALUES (?, ?)")
-            try:
-                st.setString(1, query_key)
-                st.setLong(2, batch_id)
-                st.executeUpdate()
-            finally:
-                st.close()
+            self._record(query_key, batch_id)
             self.conn.commit()
         except Exception:
             self.conn.rollback()
@@ -160,15 +166,20 @@ class ExactlyOnceDelivery:
     """A ``foreachBatch`` function that delivers every micro-batch exactly once.
 
     ``query_key`` names the stream in the ledger; it must stay the same across
-    restarts of one stream (its checkpoint) and differ between streams.
+    restarts of one stream (its checkpoint) and differ between streams.  An
+    empty micro-batch (such as the one Spark runs to advance a watermark)
+    only costs a ledger lookup.
     """
 
     def __init__(self, target: JdbcTable, query_key: str):
         self.target = target
         self.query_key = query_key
         self.stage = target.with_table(f"{target.table}_STAGE")
+        self._ready = False
 
     def ensure_tables(self, spark: SparkSession, like: DataFrame) -> None:
+        if self._ready:
+            return
         with _Connection(spark, self.target) as c:
             if not c.table_exists(LEDGER_TABLE):
                 c.execute(
@@ -178,18 +189,30 @@ class ExactlyOnceDelivery:
             exists = c.table_exists(self.target.table)
         if not exists:
             append(like.limit(0), self.target)
+        self._ready = True
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int, cached: bool = False) -> None:
         spark = batch.sparkSession
         self.ensure_tables(spark, batch)
         with _Connection(spark, self.target) as c:
             if c.ledger_has(self.query_key, batch_id):
                 return
-        (
-            batch.write.mode("overwrite")
-            .option("batchsize", str(self.target.batch_size))
-            .option("numPartitions", str(self.target.num_partitions))
-            .jdbc(self.stage.url, self.stage.table, properties=self.stage.props())
-        )
-        with _Connection(spark, self.target) as c:
-            c.move_and_record(self.stage.table, self.target.table, batch.columns, self.query_key, batch_id)
+        rows = batch if cached else batch.persist()
+        try:
+            empty = rows.isEmpty()
+            if not empty:
+                (
+                    rows.write.mode("overwrite")
+                    .option("truncate", "true")
+                    .option("batchsize", str(self.target.batch_size))
+                    .option("numPartitions", str(self.target.num_partitions))
+                    .jdbc(self.stage.url, self.stage.table, properties=self.stage.props())
+                )
+            with _Connection(spark, self.target) as c:
+                if empty:
+                    c.record_only(self.query_key, batch_id)
+                else:
+                    c.move_and_record(self.stage.table, self.target.table, batch.columns, self.query_key, batch_id)
+        finally:
+            if not cached:
+                rows.unpersist()

@@ -202,7 +202,7 @@ class _ValidatedDelivery:
             bad = checked.where(F.col("reason").isNotNull()).select(
                 *RECORD_KEY, "reason", F.col("value_text").alias("value")
             )
-            self.rejects(bad, batch_id)
+            self.rejects(bad, batch_id, cached=True)
             good = posts_from_validated(checked, RECORD_KEY + ["timestamp"])
             self.posts(self.shape(good), batch_id)
         finally:
