@@ -64,9 +64,12 @@ def reject_reason(raw: Column | str, text: Column | str, v: Column) -> Column:
     ``raw`` is the record value, ``text`` its decoded form and ``v`` the
     parsed VARIANT of ``text``.
     """
+    return reject_reason_of_types(raw, text, v, variant_type(v, "$.createdAt"), variant_type(v, "$.text"))
+
+
+def reject_reason_of_types(raw: Column | str, text: Column | str, v: Column, created: Column, body: Column) -> Column:
+    """``reject_reason`` with the JSON types of ``createdAt`` and ``text`` given."""
     raw_c, text_c = as_column(raw), as_column(text)
-    created = variant_type(v, "$.createdAt")
-    body = variant_type(v, "$.text")
     created_missing = created.isNull() | (created == F.lit(_NULL))
     body_missing = body.isNull() | (body == F.lit(_NULL))
     return (

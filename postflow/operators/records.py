@@ -19,6 +19,18 @@ from ..schema import POST_COLUMNS, RECORD_KEY
 LATEST_ORDER = ["timestamp", "partition", "offset", "topic"]
 
 
+def keep_rows(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows where ``cond`` holds, with ``cond`` evaluated once, above ``df``.
+
+    A plain filter on a column derived from the parsed payload would be
+    pushed below the projections that parse it, with the parse copied into
+    the predicate once per field it reads.  A generator is evaluated on the
+    rows it receives, so the payload is still parsed once per record.
+    """
+    mark = "_keep_row"
+    return df.select("*", F.explode(F.when(cond, F.array(F.lit(True)))).alias(mark)).drop(mark)
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Add ``value_text``: the payload as UTF-8 text, invalid bytes as U+FFFD."""
     return records.withColumn("value_text", decode_utf8("value"))
@@ -30,7 +42,14 @@ def validate_records(records: DataFrame) -> DataFrame:
     ``reason`` is NULL for an accepted record.
     """
     out = decode_records(records).withColumn("_doc", P.parse_json("value_text"))
-    return out.withColumn("reason", P.reject_reason("value", "value_text", F.col("_doc")))
+    typed = out.withColumns(
+        {
+            "_created_type": P.variant_type(F.col("_doc"), "$.createdAt"),
+            "_text_type": P.variant_type(F.col("_doc"), "$.text"),
+        }
+    )
+    reason = P.reject_reason_of_types("value", "value_text", F.col("_doc"), F.col("_created_type"), F.col("_text_type"))
+    return typed.withColumn("reason", reason).drop("_created_type", "_text_type")
 
 
 def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -45,14 +64,13 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
 
 def posts_from_validated(checked: DataFrame, keep: list[str]) -> DataFrame:
     """Posts of the accepted rows of ``validate_records`` output."""
-    ok = checked.where(F.col("reason").isNull())
-    post = P.post_struct(F.col("_doc")).alias("_post")
-    return ok.select(*keep, post).select(*keep, *[F.col(f"_post.{c}").alias(c) for c in POST_COLUMNS])
+    post = F.explode(F.when(F.col("reason").isNull(), F.array(P.post_struct(F.col("_doc"))))).alias("_post")
+    return checked.select(*keep, post).select(*keep, *[F.col(f"_post.{c}").alias(c) for c in POST_COLUMNS])
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Rejected records with their reason and decoded value, one row per record."""
-    checked = validate_records(records).where(F.col("reason").isNotNull())
+    checked = keep_rows(validate_records(records), F.col("reason").isNotNull())
     out = checked.select(*RECORD_KEY, "reason", F.col("value_text").alias("value"))
     return out.dropDuplicates(RECORD_KEY)
 

@@ -195,7 +195,7 @@ def test_jdbc_append_round_trip(spark, sf001):
 def test_run_folders_live_under_the_session_checkpoint_folder(spark):
     from postflow.session import work_dir
 
-    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    root = spark.sparkContext.getCheckpointDir()
     a, b = work_dir(spark, "job"), work_dir(spark, "job")
     assert a.startswith(root) and b.startswith(root) and a != b
     assert os.path.basename(os.path.dirname(a)) == "job"
