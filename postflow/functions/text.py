@@ -63,13 +63,22 @@ def word_pattern(word: str) -> str:
     return f"(^|[^{WORD_CHARS}]){regex_quote(word.lower())}($|[^{WORD_CHARS}])"
 
 
+def has_word(lowered: Column, word: str) -> Column:
+    """True when already lower-cased text holds ``word`` as a whole word.
+
+    A plain substring test runs first; the regex that checks the neighbours
+    only runs on texts that contain the word at all.
+    """
+    w = word.lower()
+    return F.contains(lowered, F.lit(w)) & lowered.rlike(word_pattern(w))
+
+
 def mentions_word(text: Column | str, word: str) -> Column:
     """True when the text holds ``word`` as a whole word, ignoring case.
 
     NULL text never matches.
     """
-    t = as_column(text)
-    return F.coalesce(F.lower(t).rlike(word_pattern(word)), F.lit(False))
+    return F.coalesce(has_word(F.lower(as_column(text)), word), F.lit(False))
 
 
 def phrase_alternatives(phrase: str) -> list[list[str]]:
@@ -87,9 +96,13 @@ def phrase_alternatives(phrase: str) -> list[list[str]]:
     return out
 
 
-def matches_phrase(text: Column | str, phrase: str) -> Column:
-    """True when any alternative of ``phrase`` has all its words in the text."""
-    t = F.lower(as_column(text))
+def matches_phrase(text: Column | str, phrase: str, lowered: bool = False) -> Column:
+    """True when any alternative of ``phrase`` has all its words in the text.
+
+    Pass ``lowered=True`` when the column is already lower-cased, so that a
+    text matched against many phrases is lower-cased once.
+    """
+    t = as_column(text) if lowered else F.lower(as_column(text))
     alts = phrase_alternatives(phrase)
     if not alts:
         return F.lit(False)
@@ -97,7 +110,7 @@ def matches_phrase(text: Column | str, phrase: str) -> Column:
     for words in alts:
         part = None
         for w in words:
-            hit = t.rlike(word_pattern(w))
+            hit = has_word(t, w)
             part = hit if part is None else (part & hit)
         cond = part if cond is None else (cond | part)
     return F.coalesce(cond, F.lit(False))

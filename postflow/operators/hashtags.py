@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -30,23 +30,31 @@ def _reduce(counts: dict[str, int], k: int) -> dict[str, int]:
 def _summaries(column: str, k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, int] = {}
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             items = pdf[column].explode().dropna()
             for item, c in items.value_counts().items():
                 counts[item] = counts.get(item, 0) + int(c)
             counts = _reduce(counts, k)
-        if counts:
-            yield pd.DataFrame({"item": list(counts.keys()), "count": list(counts.values())})
+        items = [*counts.keys(), None]
+        yield pd.DataFrame({"item": items, "count": [*counts.values(), rows]})
 
     return run
 
 
 def frequent_items(df: DataFrame, column: str, k: int = 5000) -> DataFrame:
-    """``(item, count)`` estimates for the items of an array column.
+    """``(item, count, rows)`` estimates for the items of an array column.
 
-    Every item whose true count exceeds N/(k+1) appears, and no estimate is
-    above the truth or more than N/(k+1) below it.
+    ``rows`` is the number of input rows, counted in the same pass.  Every
+    item whose true count exceeds N/(k+1) appears, and no estimate is above
+    the truth or more than N/(k+1) below it, N being the items seen.
     """
     ship_package(df.sparkSession)
     parts = df.select(column).mapInPandas(_summaries(column, k), "item string, count bigint")
-    return parts.groupBy("item").agg(F.sum("count").cast("bigint").alias("count"))
+    merged = parts.groupBy("item").agg(F.sum("count").cast("bigint").alias("count"))
+    # One row per kept item plus the row total; the table holds at most k
+    # rows per task, so a window over all of it stays small.
+    everything = Window.partitionBy()
+    total = F.max(F.when(F.col("item").isNull(), F.col("count"))).over(everything)
+    return merged.withColumn("rows", total).where(F.col("item").isNotNull())

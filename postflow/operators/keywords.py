@@ -30,20 +30,19 @@ def active_phrases(terms: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> list[
     return [(int(r["term_id"]), r["phrase"]) for r in rows]
 
 
-def with_matched_terms(df: DataFrame, phrases: list[tuple[int, str]], text: str = "text", out: str = "term_ids") -> DataFrame:
-    """Add the array of term ids whose phrase matches the row's text.
+def term_matches(df: DataFrame, phrases: list[tuple[int, str]], text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """One row per (row, matching term_id), carrying the columns in ``keep``.
 
-    Each phrase becomes one boolean expression over the lower-cased text;
-    the whole match is narrow, so it needs no join with the term table.
+    Each phrase becomes one boolean expression over the text, lower-cased
+    once per row; the match is narrow, so it needs no join with the term
+    table.  Every row yields one candidate per phrase, NULL when it misses,
+    and the misses are dropped after the explode.
     """
-    if not phrases:
-        return df.withColumn(out, F.array().cast("array<bigint>"))
-    cands = F.array(*[F.when(matches_phrase(text, p), F.lit(t).cast("bigint")) for t, p in phrases])
-    return df.withColumn(out, F.filter(cands, lambda x: x.isNotNull()))
-
-
-def term_matches(df: DataFrame, phrases: list[tuple[int, str]], text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """One row per (row, matching term_id), carrying the columns in ``keep``."""
     keep = keep or ["id"]
-    tagged = with_matched_terms(df.where(F.col(text).isNotNull()), phrases, text)
-    return tagged.select(*keep, F.explode("term_ids").alias("term_id"))
+    if not phrases:
+        return df.select(*keep, F.lit(None).cast("bigint").alias("term_id")).where(F.lit(False))
+    lowered = df.where(F.col(text).isNotNull()).select(*keep, F.lower(F.col(text)).alias("_lower_text"))
+    t = F.col("_lower_text")
+    cands = F.array(*[F.when(matches_phrase(t, p, lowered=True), F.lit(i).cast("bigint")) for i, p in phrases])
+    exploded = lowered.select(*keep, F.explode(cands).alias("term_id"))
+    return exploded.where(F.col("term_id").isNotNull())

@@ -217,9 +217,8 @@ def approx_top_hashtags(
     fall short of the truth by at most posts/(counters + 1).
     """
     posts = _tags(spark, folder, [])
-    total = posts.agg(F.count(F.lit(1)).alias("n"))
     estimates = frequent_items(posts.select("tags"), "tags", counters)
-    return estimates.where(F.col("count") >= F.lit(support) * total.scalar()).select(
+    return estimates.where(F.col("count") >= F.lit(support) * F.col("rows")).select(
         F.col("item").alias("tag"), F.col("count").alias("posts")
     )
 
