@@ -28,6 +28,15 @@ def test_quarantine(spark, folder):
     assert_same_rows(spark_rows(records.quarantine_bad_payloads(spark, folder)), want)
 
 
+def test_reject_counts(spark, folder):
+    want = Counter()
+    for r in R.distinct_records(folder):
+        why, _ = R.reason(r["value"])
+        if why is not None:
+            want[(r["topic"], why)] += 1
+    assert_same_rows(spark_rows(records.reject_counts(spark, folder)), Counter({(*k, n): 1 for k, n in want.items()}))
+
+
 def test_posts_from_json(spark, folder):
     want = Counter()
     for r, p in R.accepted(folder):
