@@ -23,7 +23,9 @@ def build_session(master: str = "local[*]", app: str = "postflow", **conf: str)
 
     AQE re-plans joins and coalesces shuffle partitions at run time, and its
     skew handling splits the partitions of hot keys such as one very busy
-    author.  The session zone is UTC so that timestamps print as stored.
+    author.  Stream state (dedup keys, open windows and sessions) lives in
+    RocksDB, so it may grow past executor memory.  The session zone is UTC
+    so that timestamps print as stored.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -34,6 +36,11 @@ def build_session(master: str = "local[*]", app: str = "postflow", **conf: str)
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)

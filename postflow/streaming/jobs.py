@@ -34,7 +34,7 @@ from ..sinks import jdbc, live
 from ..sinks.topic import publish
 from ..sources import tables
 from ..sources.feed import read_post_feed_stream
-from ..sources.topic import TopicFolder, TopicSource, read_topic, read_topic_stream, table_topic
+from ..sources.topic import KafkaTopics, TopicFolder, TopicSource, read_topic, read_topic_stream, table_topic
 
 # Copies of a record arrive within this delay of each other (record time).
 RECORD_DEDUP_DELAY = "7 days"
@@ -47,6 +47,17 @@ def dedupe_record_stream(records: DataFrame, delay: str = RECORD_DEDUP_DELAY) ->
     return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
+def record_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
+    """The records of a topic stream, one row per record.
+
+    A Kafka source never yields an offset twice within one query, so it
+    needs no dedup state; files standing in for a topic may hold copies,
+    which are dropped within the watermark.
+    """
+    records = read_topic_stream(spark, source)
+    return records if isinstance(source, KafkaTopics) else dedupe_record_stream(records)
+
+
 def resume_positions(spark: SparkSession, commits: DataFrame, group: str) -> DataFrame:
     """The committed offsets of one consumer group, one row per partition."""
     return (
@@ -97,8 +108,8 @@ def _target(spark: SparkSession, table: str, url: str | None) -> jdbc.JdbcTable:
 
 
 def decoded_payloads(records: DataFrame) -> DataFrame:
-    """Payload text of every record, copies dropped."""
-    return dedupe_record_stream(records).select(decode_utf8("value").alias("value"))
+    """Payload text of every record."""
+    return records.select(decode_utf8("value").alias("value"))
 
 
 def start_archive(
@@ -115,14 +126,14 @@ def start_archive(
     to SQL.  Each has its own checkpoint under ``run``.
     """
     live_q = live.start_live_table(
-        decoded_payloads(read_topic_stream(spark, source)),
+        decoded_payloads(record_stream(spark, source)),
         live_name,
         f"{run}/live",
         f"{run}/live-checkpoint",
         trigger or EVERY_5_SECONDS,
     )
     sql_q = deliver(
-        decoded_payloads(read_topic_stream(spark, source)),
+        decoded_payloads(record_stream(spark, source)),
         target,
         f"{run}/sql-checkpoint",
         f"archive-{target.table}",
@@ -145,7 +156,7 @@ def live_table_sql(spark: SparkSession, folder: str, sql: str | None = None, liv
     run = work_dir(spark, "live-sql")
     source = table_topic(folder)
     q = live.start_live_table(
-        decoded_payloads(read_topic_stream(spark, source)),
+        decoded_payloads(record_stream(spark, source)),
         live_name,
         f"{run}/live",
         f"{run}/live-checkpoint",
@@ -161,14 +172,14 @@ def live_table_sql(spark: SparkSession, folder: str, sql: str | None = None, liv
 
 def labelled_payloads(records: DataFrame, lexicon: S.Lexicon) -> DataFrame:
     """Each whole payload and its label; JSON syntax and every field count."""
-    payloads = dedupe_record_stream(records).select(decode_utf8("value").alias("value"))
+    payloads = records.select(decode_utf8("value").alias("value"))
     return with_sentiment(payloads, "value", lexicon, score="_score").select("value", "sentiment")
 
 
 def start_payload_sentiment(
     spark: SparkSession, source: TopicSource, lexicon: S.Lexicon, target: jdbc.JdbcTable, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    stream = labelled_payloads(read_topic_stream(spark, source), lexicon)
+    stream = labelled_payloads(record_stream(spark, source), lexicon)
     return deliver(stream, target, checkpoint, f"payload-sentiment-{target.table}", trigger)
 
 
@@ -225,7 +236,7 @@ def start_validated(
     partition at the group's committed offset; a restart from the checkpoint
     resumes where the checkpoint left off.
     """
-    records = read_topic_stream(spark, source)
+    records = record_stream(spark, source)
     if positions is not None:
         records = from_commits(records, positions)
     fn = _ValidatedDelivery(
@@ -233,7 +244,7 @@ def start_validated(
         jdbc.ExactlyOnceDelivery(target, f"posts-{target.table}"),
         jdbc.ExactlyOnceDelivery(quarantine, f"rejects-{quarantine.table}"),
     )
-    writer = dedupe_record_stream(records).writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or EVERY_5_SECONDS)).start()
 
 
@@ -306,9 +317,7 @@ def start_delivery(
     spark: SparkSession, source: TopicSource, target: jdbc.JdbcTable, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Deliver (topic, partition, offset, payload text) of every record to SQL."""
-    stream = dedupe_record_stream(read_topic_stream(spark, source)).select(
-        *RECORD_KEY, decode_utf8("value").alias("value")
-    )
+    stream = record_stream(spark, source).select(*RECORD_KEY, decode_utf8("value").alias("value"))
     return deliver(stream, target, checkpoint, f"delivery-{target.table}", trigger)
 
 
@@ -392,7 +401,7 @@ class _UpsertLatest:
 def start_upsert(
     spark: SparkSession, source: TopicSource, lexicon: S.Lexicon, target: jdbc.JdbcTable, checkpoint: str, zone: str = "UTC", trigger: dict | None = None
 ) -> StreamingQuery:
-    stream = dedupe_record_stream(read_topic_stream(spark, source))
+    stream = record_stream(spark, source)
     writer = stream.writeStream.foreachBatch(_UpsertLatest(target, lexicon, zone)).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or EVERY_5_SECONDS)).start()
 
@@ -411,7 +420,7 @@ def upsert_enriched_posts(spark: SparkSession, folder: str, url: str | None = No
 def topic_scan(spark: SparkSession, folder: str, topics: tuple[str, ...] = ()) -> DataFrame:
     """Stream the topic from its earliest offset into a checkpointed folder; its records."""
     run = work_dir(spark, "topic-scan")
-    stream = dedupe_record_stream(read_topic_stream(spark, table_topic(folder, topics)))
+    stream = record_stream(spark, table_topic(folder, topics))
     q = (
         stream.writeStream.format("parquet")
         .option("path", f"{run}/records")

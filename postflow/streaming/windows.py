@@ -27,7 +27,7 @@ from ..operators.scoring import with_sentiment
 from ..plans.posts import load_lexicon
 from ..schema import RECORD_KEY
 from ..session import ship_package, work_dir
-from ..sources.topic import TopicSource, read_topic_stream, table_topic
+from ..sources.topic import KafkaTopics, TopicSource, read_topic_stream, table_topic
 from .jobs import BOUNDED, _finish
 
 LATENESS = "4 days"
@@ -42,8 +42,10 @@ def post_stream(spark: SparkSession, source: TopicSource, lateness: str = LATENE
     the record key is bounded by the same watermark as the windows.
     """
     posts = parse_records(read_topic_stream(spark, source), keep=RECORD_KEY + ["timestamp"])
-    timed = posts.withColumn("created_ts", F.timestamp_millis("createdAt"))
-    return timed.withWatermark("created_ts", lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
+    timed = posts.withColumn("created_ts", F.timestamp_millis("createdAt")).withWatermark("created_ts", lateness)
+    if isinstance(source, KafkaTopics):
+        return timed
+    return timed.dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
 def _run_windows(stream: DataFrame, run: str, trigger: dict) -> tuple[str, str]:
