@@ -5,31 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import matches_phrase, mentions_word
+from ..functions.text import has_word, matches_phrase, mentions_word
+from .scoring import fits
 
 # Largest number of tracked phrases compiled into one matching expression.
 MAX_INLINE_TERMS = 5_000
 
+# Term words up to this many rows are broadcast to the word join.
+BROADCAST_WORDS = 2_000_000
+
 
 def keep_mentions(df: DataFrame, keyword: str, text: str = "text") -> DataFrame:
     """Rows whose text holds ``keyword`` as a whole word, ignoring case."""
     return df.where(mentions_word(text, keyword))
 
 
-def active_phrases(terms: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> list[tuple[int, str]]:
-    """The active tracked phrases as ``(term_id, phrase)``, size-checked.
+def active_phrases(terms: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> list[tuple[int, str]] | None:
+    """The active tracked phrases as ``(term_id, phrase)``, or None when there are too many.
 
     The term table is small by nature; fetching one row past the bound
-    proves its size before anything reaches the driver.
+    proves its size before anything reaches the driver.  A larger table is
+    matched with ``term_matches_by_join`` instead.
     """
     rows = terms.where(F.col("active")).select("term_id", "phrase").limit(max_terms + 1).collect()
     if len(rows) > max_terms:
-        raise ValueError(
-            f"more than {max_terms} active tracked phrases; split the term table and match in parts"
-        )
+        return None
     return [(int(r["term_id"]), r["phrase"]) for r in rows]
 
 
+def match_terms(df: DataFrame, terms: DataFrame, text: str = "text", keep: list[str] | None = None, max_inline: int = MAX_INLINE_TERMS) -> DataFrame:
+    """``term_matches`` for a bounded term table, ``term_matches_by_join`` beyond it."""
+    phrases = active_phrases(terms, max_inline)
+    if phrases is None:
+        return term_matches_by_join(df, terms, text, keep)
+    return term_matches(df, phrases, text, keep)
+
+
 def term_matches(df: DataFrame, phrases: list[tuple[int, str]], text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """One row per (row, matching term_id), carrying the columns in ``keep``.
 
@@ -46,3 +57,49 @@ def term_matches(df: DataFrame, phrases: list[tuple[int, str]], text: str = "tex
     cands = F.array(*[F.when(matches_phrase(t, p, lowered=True), F.lit(i).cast("bigint")) for i, p in phrases])
     exploded = lowered.select(*keep, F.explode(cands).alias("term_id"))
     return exploded.where(F.col("term_id").isNotNull())
+
+
+# A word made only of letters, digits and underscores matches exactly when it
+# is one of the maximal runs of such characters in the text.
+PLAIN_WORD = r"^[\p{L}\p{N}_]+$"
+WORD_RUNS = r"[^\p{L}\p{N}_]+"
+
+
+def _phrase_words(terms: DataFrame) -> DataFrame:
+    """One row per (term_id, alternative, word) of the active phrases, with the alternative's size."""
+    alts = terms.where(F.col("active")).select(
+        "term_id", F.posexplode(F.split(F.coalesce("phrase", F.lit("")), ",")).alias("alt", "text")
+    )
+    words = alts.select(
+        "term_id", "alt", F.array_distinct(F.array_remove(F.split(F.lower(F.trim("text")), " "), "")).alias("words")
+    ).where(F.size("words") > 0)
+    return words.select("term_id", "alt", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+
+
+def term_matches_by_join(df: DataFrame, terms: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Match rows against a term table of any size by joining words.
+
+    Words made of letters, digits and underscores are matched by an
+    equi-join with the word runs of each text.  Words holding other
+    characters (``c++``, ``q&a``) need a regex; there are few of them, so they
+    are compiled after a size check.  An alternative matches a row when all
+    its distinct words do; the counting is a group-by on (row, text, term,
+    alternative), combined map-side.
+    """
+    keep = keep or ["id"]
+    words = _phrase_words(terms)
+    odd = [r["word"] for r in words.where(~F.col("word").rlike(PLAIN_WORD)).select("word").distinct().limit(MAX_INLINE_TERMS + 1).collect()]
+    if len(odd) > MAX_INLINE_TERMS:
+        raise ValueError("too many tracked words with punctuation to compile")
+    rows = df.where(F.col(text).isNotNull()).select(*keep, F.lower(F.col(text)).alias("_lower_text")).distinct()
+    runs = rows.select(*keep, "_lower_text", F.explode(F.array_distinct(F.split("_lower_text", WORD_RUNS))).alias("word"))
+    found = runs
+    if odd:
+        t = F.col("_lower_text")
+        cands = F.array(*[F.when(has_word(t, w), F.lit(w)) for w in odd])
+        special = rows.select(*keep, "_lower_text", F.explode(cands).alias("word")).where(F.col("word").isNotNull())
+        found = runs.unionByName(special)
+    table = F.broadcast(words) if fits(words, BROADCAST_WORDS) else words
+    hits = found.join(table, "word")
+    per_alt = hits.groupBy(*keep, "_lower_text", "term_id", "alt", "n_words").agg(F.count(F.lit(1)).alias("_hit"))
+    return per_alt.where(F.col("_hit") == F.col("n_words")).select(*keep, "term_id").distinct()

@@ -18,7 +18,7 @@ from ..functions import sentiment as S
 from ..functions.payload import post_to_json
 from ..functions.text import at_line, client_name, tokenize
 from ..functions.times import millis_to_timestamp, time_of_day as tod, utc_datetime, utc_day
-from ..operators.keywords import active_phrases, keep_mentions, term_matches
+from ..operators.keywords import keep_mentions, match_terms
 from ..operators.sampling import sample_by_id
 from ..operators.scoring import score_by_join, with_score, with_sentiment
 from ..operators.sequence import with_sequence
@@ -270,15 +270,13 @@ def sequence_key(spark: SparkSession, folder: str) -> DataFrame:
 def track_term_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every (post id, term id) pair where an active tracked phrase matches."""
     p = tables.posts(spark, folder)
-    phrases = active_phrases(tables.track_terms(spark, folder))
-    return term_matches(p, phrases).distinct()
+    return match_terms(p, tables.track_terms(spark, folder)).distinct()
 
 
 def keyword_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct matching posts per active tracked phrase and UTC day."""
     p = tables.posts(spark, folder).where(F.col("createdAt").isNotNull())
-    phrases = active_phrases(tables.track_terms(spark, folder))
-    hits = term_matches(p.withColumn("day", utc_day("createdAt")), phrases, keep=["id", "day"])
+    hits = match_terms(p.withColumn("day", utc_day("createdAt")), tables.track_terms(spark, folder), keep=["id", "day"])
     return hits.groupBy("term_id", "day").agg(F.countDistinct("id").alias("posts"))
 
 
@@ -288,8 +286,7 @@ def keyword_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     Each distinct (id, text) counts once.
     """
     p = tables.posts(spark, folder).select("id", "text").distinct()
-    phrases = active_phrases(tables.track_terms(spark, folder))
-    hits = term_matches(p, phrases, keep=["id", "text"])
+    hits = match_terms(p, tables.track_terms(spark, folder), keep=["id", "text"])
     scored = with_sentiment(hits, "text", load_lexicon(spark, folder))
     return scored.groupBy("term_id").agg(
         F.count(F.lit(1)).alias("posts"),
