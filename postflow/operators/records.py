@@ -52,14 +52,23 @@ def validate_records(records: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("_created_type", "_text_type")
 
 
-def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_records(records: DataFrame, keep: list[str] | None = None, strict: bool = False) -> DataFrame:
     """Accepted records as posts: the record columns in ``keep`` plus the post fields.
 
     ``keep`` defaults to the record key and timestamp.  Rejected records
-    produce no row here; ``rejected_records`` sets them aside.
+    produce no row here; ``rejected_records`` sets them aside.  With
+    ``strict`` a rejected record fails the job instead, naming its position
+    and reason.
     """
     keep = keep if keep is not None else RECORD_KEY + ["timestamp"]
-    return posts_from_validated(validate_records(records), keep)
+    checked = validate_records(records)
+    if strict:
+        failure = F.raise_error(
+            F.concat_ws(" ", F.lit("rejected record"), "topic", F.col("partition").cast("string"),
+                        F.col("offset").cast("string"), F.col("reason"))
+        )
+        checked = checked.withColumn("reason", F.when(F.col("reason").isNotNull(), failure.cast("string")))
+    return posts_from_validated(checked, keep)
 
 
 def posts_from_validated(checked: DataFrame, keep: list[str]) -> DataFrame:

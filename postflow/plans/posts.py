@@ -417,3 +417,20 @@ SELECT id, a.createdAt, b.text, c.lang, d.source, e.retweetCount, f.location
 FROM a FULL OUTER JOIN b USING (id) FULL OUTER JOIN c USING (id) FULL OUTER JOIN d USING (id)
      FULL OUTER JOIN e USING (id) FULL OUTER JOIN f USING (id)
 """
+
+
+def keyword_sentiment_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Label counts of the posts matching each active tracked phrase, per UTC day.
+
+    Each distinct (id, createdAt, text) counts once; rows without a creation
+    time or text are left out.
+    """
+    p = tables.posts(spark, folder).where(F.col("createdAt").isNotNull()).select("id", "createdAt", "text").distinct()
+    hits = match_terms(p.withColumn("day", utc_day("createdAt")), tables.track_terms(spark, folder), keep=["id", "day", "text"])
+    scored = with_sentiment(hits, "text", load_lexicon(spark, folder))
+    return scored.groupBy("term_id", "day").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count(F.when(F.col("sentiment") == S.POSITIVE, 1)).alias("positive"),
+        F.count(F.when(F.col("sentiment") == S.NEGATIVE, 1)).alias("negative"),
+        F.count(F.when(F.col("sentiment") == S.NEUTRAL, 1)).alias("neutral"),
+    )

@@ -17,7 +17,7 @@ from ..functions.text import client_name, tokenize
 from ..functions.times import utc_day, utc_hour
 from ..operators.hashtags import frequent_items
 from ..operators.records import latest_posts, lower_tags
-from ..operators.scoring import with_score, with_sentiment
+from ..operators.scoring import BROADCAST_ROWS, fits, with_score, with_sentiment
 from ..sources import tables
 from .posts import load_lexicon
 
@@ -73,6 +73,24 @@ def sentiment_by_client(spark: SparkSession, folder: str) -> DataFrame:
     return posts.groupBy(client_name("source").alias("client")).agg(*_label_counts())
 
 
+def sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts per UTC day of creation and sentiment: the daily trend of the labels."""
+    posts = _labelled(spark, folder, ["createdAt"])
+    return posts.groupBy(utc_day("createdAt").alias("day"), "sentiment").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def author_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Label counts and mean score of each author's posts.
+
+    A bot that writes a large share of all posts is one group; its rows are
+    combined map-side, so it costs one partial row per task.
+    """
+    posts = _labelled(spark, folder, ["user"]).where(F.col("user.screenName").isNotNull())
+    return posts.groupBy(F.col("user.screenName").alias("screen_name")).agg(
+        *_label_counts(), F.avg("score").cast("double").alias("avg_score")
+    )
+
+
 def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Posts per sentiment score."""
     posts = with_score(_latest(spark, folder, ["text"]), "text", load_lexicon(spark, folder))
@@ -92,8 +110,6 @@ def lexicon_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     weights = S.lexicon_weights(tables.word_lists(spark, folder))
-    from ..operators.scoring import BROADCAST_ROWS, fits
-
     if fits(weights, BROADCAST_ROWS):
         weights = F.broadcast(weights)
     hits = per_post.join(weights, "word")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -105,8 +106,6 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    import zipfile
-
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = ensure_checkpoint_dir(spark)
     if "://" in root and not root.startswith("file:"):

@@ -83,7 +83,7 @@ def read(spark: SparkSession, target: JdbcTable) -> DataFrame:
     return spark.read.jdbc(target.url, target.table, properties=props)
 
 
-class _Connection:
+class Connection:
     """A JDBC connection opened on the Spark driver for DDL and short transactions."""
 
     def __init__(self, spark: SparkSession, target: JdbcTable):
@@ -180,7 +180,7 @@ class ExactlyOnceDelivery:
     def ensure_tables(self, spark: SparkSession, like: DataFrame) -> None:
         if self._ready:
             return
-        with _Connection(spark, self.target) as c:
+        with Connection(spark, self.target) as c:
             if not c.table_exists(LEDGER_TABLE):
                 c.execute(
                     f"CREATE TABLE {LEDGER_TABLE} (query_key VARCHAR(512) NOT NULL, "
@@ -194,7 +194,7 @@ class ExactlyOnceDelivery:
     def __call__(self, batch: DataFrame, batch_id: int, cached: bool = False) -> None:
         spark = batch.sparkSession
         self.ensure_tables(spark, batch)
-        with _Connection(spark, self.target) as c:
+        with Connection(spark, self.target) as c:
             if c.ledger_has(self.query_key, batch_id):
                 return
         rows = batch if cached else batch.persist()
@@ -208,7 +208,7 @@ class ExactlyOnceDelivery:
                     .option("numPartitions", str(self.target.num_partitions))
                     .jdbc(self.stage.url, self.stage.table, properties=self.stage.props())
                 )
-            with _Connection(spark, self.target) as c:
+            with Connection(spark, self.target) as c:
                 if empty:
                     c.record_only(self.query_key, batch_id)
                 else:

@@ -24,10 +24,12 @@ from ..functions import sentiment as S
 from ..functions.payload import post_to_json
 from ..functions.text import decode_utf8
 from ..operators.keywords import keep_mentions
-from ..operators.records import parse_records, posts_from_validated, validate_records
+from ..operators.records import latest_per_post, parse_records, posts_from_validated, validate_records
 from ..operators.scoring import with_sentiment
+from ..operators.sequence import with_sequence
 from ..plans.enrich import enrich, summarize
 from ..plans.posts import DEFAULT_KEYWORD, enrich_landed_posts, load_lexicon
+from ..plans.records import quarantine_bad_payloads as rejected_payloads
 from ..schema import ENRICHED_COLUMNS, POST_COLUMNS, RECORD_KEY
 from ..session import work_dir
 from ..sinks import jdbc, live
@@ -303,10 +305,8 @@ def post_summary(spark: SparkSession, folder: str, url: str | None = None, zone:
 
 def quarantine_bad_payloads(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
     """Rejected records with their reason, written to a quarantine table."""
-    from ..plans.records import quarantine_bad_payloads as rejected
-
     target = _target(spark, "QUARANTINE", url)
-    jdbc.append(rejected(spark, folder), target)
+    jdbc.append(rejected_payloads(spark, folder), target)
     return jdbc.read(spark, target).select("topic", "partition", "offset", "reason", "value")
 
 
@@ -351,8 +351,6 @@ class _UpsertLatest:
         self.key = f"upsert-{target.table}"
 
     def rows(self, batch: DataFrame) -> DataFrame:
-        from ..operators.records import latest_per_post
-
         posts = parse_records(batch, keep=["timestamp", "partition", "offset", "topic"])
         latest = latest_per_post(posts, ["id", "timestamp", "partition", "offset", *POST_COLUMNS[1:]])
         out = enrich(latest, self.lexicon, zone=self.zone, keep=["id", "timestamp", "partition", "offset"])
@@ -369,7 +367,7 @@ class _UpsertLatest:
         rows = self.rows(batch)
         ledger = jdbc.ExactlyOnceDelivery(self.target, self.key)
         ledger.ensure_tables(spark, rows)
-        with jdbc._Connection(spark, self.target) as c:
+        with jdbc.Connection(spark, self.target) as c:
             if c.ledger_has(self.key, batch_id):
                 return
         rows.write.mode("overwrite").jdbc(self.stage.url, self.stage.table, properties=self.stage.props())
@@ -379,7 +377,7 @@ class _UpsertLatest:
             'OR (s."rec_partition" = t."rec_partition" AND s."rec_offset" > t."rec_offset")))'
         )
         cols = ", ".join(f'"{c}"' for c in rows.columns)
-        with jdbc._Connection(spark, self.target) as c:
+        with jdbc.Connection(spark, self.target) as c:
             c.conn.setAutoCommit(False)
             try:
                 c.execute(f'DELETE FROM {t} t WHERE EXISTS (SELECT 1 FROM {s} s WHERE s."id" = t."id" AND ({later}))')
@@ -472,15 +470,29 @@ def topic_publish(spark: SparkSession, folder: str, topic: str = "tracked-posts"
     return _read_back(spark, out)
 
 
-def ingest_tracked_posts(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEYWORD, topic: str = "tracked-posts") -> DataFrame:
-    """Publish the landed posts that mention ``keyword``, keyed by post id; the records read back.
+def ingest_tracked_posts(
+    spark: SparkSession,
+    folder: str,
+    keyword: str = DEFAULT_KEYWORD,
+    topic: str = "tracked-posts",
+    keys: str = "id",
+) -> DataFrame:
+    """Publish the landed posts that mention ``keyword``; the records read back.
 
-    The keyword filter runs before encoding, so only matching posts are
-    turned into JSON.
+    Records are keyed by post id, or with ``keys="sequence"`` by dense
+    sequence numbers 0, 1, 2, ... in creation order.  The keyword filter
+    runs before encoding, so only matching posts are turned into JSON.
     """
     out = f"{work_dir(spark, 'ingest')}/topic"
     tracked = keep_mentions(tables.posts(spark, folder), keyword)
-    publish(keyed_json(tracked), TopicFolder(out), topic)
+    records = keyed_json(tracked)
+    if keys == "sequence":
+        order = [F.col("createdAt").asc_nulls_last(), F.col("id").asc_nulls_last()]
+        numbered = with_sequence(tracked, order)
+        records = numbered.select(F.col("seq").cast("string").alias("key"), post_to_json(POST_COLUMNS).alias("value"))
+    elif keys != "id":
+        raise ValueError("keys is 'id' or 'sequence'")
+    publish(records, TopicFolder(out), topic)
     return _read_back(spark, out)
 
 

@@ -135,6 +135,23 @@ def test_sentiment_by_client(spark, folder):
     assert_same_rows(spark_rows(reports.sentiment_by_client(spark, folder)), _label_counts(groups))
 
 
+def test_sentiment_by_day(spark, folder):
+    posts = _labelled(folder)
+    want = R.group_count(posts, lambda p: (R.utc(p["createdAt"]).date(), p["sentiment"]))
+    assert_same_rows(spark_rows(reports.sentiment_by_day(spark, folder)), Counter({(*k, v): 1 for k, v in want.items()}))
+
+
+def test_author_sentiment(spark, folder):
+    posts = [p for p in _labelled(folder) if p["user"] is not None and p["user"][0] is not None]
+    want = Counter()
+    for name, ps in R.by_group(posts, lambda p: p["user"][0]).items():
+        c = Counter(p["sentiment"] for p in ps)
+        vals = [p["score"] for p in ps if p["score"] is not None]
+        avg = round(sum(vals) / len(vals), 9) if vals else None
+        want[(name, len(ps), c["positive"], c["negative"], c["neutral"], avg)] += 1
+    assert_same_rows(spark_rows(reports.author_sentiment(spark, folder)), want)
+
+
 def test_score_distribution(spark, folder):
     posts = _labelled(folder)
     want = Counter({(k, v): 1 for k, v in R.group_count(posts, lambda p: p["score"]).items()})
