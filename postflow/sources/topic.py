@@ -8,6 +8,7 @@ checkpoint records which files were consumed.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,44 @@ class TopicFolder:
 TopicSource = KafkaTopics | TopicFolder
 
 
+# Consumer positions of one group fetched to build a start position; one
+# row per partition.
+MAX_COMMITTED_PARTITIONS = 1_000_000
+
+
+def from_committed(src: KafkaTopics, commits: DataFrame, group: str, partitions: dict[str, int] | None = None) -> KafkaTopics:
+    """The source started at one consumer group's committed offsets.
+
+    ``partitions`` gives the partition count of each topic, so partitions
+    without a commit start from the earliest offset (-2); without it only
+    the committed partitions are listed.  The commits of one group have one
+    row per partition, a size checked before it reaches the driver.
+    """
+    rows = (
+        commits.where(F.col("group_id") == group)
+        .where(F.col("topic").isin(*src.topics))
+        .select("topic", "partition", "offset")
+        .dropDuplicates(["topic", "partition"])
+        .limit(MAX_COMMITTED_PARTITIONS + 1)
+        .collect()
+    )
+    if len(rows) > MAX_COMMITTED_PARTITIONS:
+        raise ValueError("too many committed partitions")
+    start: dict[str, dict[str, int]] = {t: {} for t in src.topics}
+    for t, n in (partitions or {}).items():
+        for p in range(n):
+            start.setdefault(t, {})[str(p)] = -2
+    for r in rows:
+        start[r["topic"]][str(r["partition"])] = int(r["offset"])
+    return KafkaTopics(
+        servers=src.servers,
+        topics=src.topics,
+        starting_offsets=json.dumps({t: ps for t, ps in start.items() if ps}),
+        min_partitions=src.min_partitions,
+        options=src.options,
+    )
+
+
 def _kafka_reader(reader, src: KafkaTopics):
     reader = (
         reader.format("kafka")

@@ -236,7 +236,9 @@ def start_validated(
 
     With ``positions`` (see ``resume_positions``) a fresh stream starts each
     partition at the group's committed offset; a restart from the checkpoint
-    resumes where the checkpoint left off.
+    resumes where the checkpoint left off.  A Kafka source should rather be
+    built with ``sources.topic.from_committed``, which seeks the consumer to
+    those offsets instead of reading from the earliest and filtering.
     """
     records = record_stream(spark, source)
     if positions is not None:

@@ -199,3 +199,21 @@ def test_run_folders_live_under_the_session_checkpoint_folder(spark):
     a, b = work_dir(spark, "job"), work_dir(spark, "job")
     assert a.startswith(root) and b.startswith(root) and a != b
     assert os.path.basename(os.path.dirname(a)) == "job"
+
+
+def test_kafka_start_positions_from_commits(spark, sf001):
+    import json
+
+    from postflow.sources import tables
+    from postflow.sources.topic import KafkaTopics, from_committed
+
+    src = KafkaTopics("broker:9092", ("tracked-posts", "raw-feed"))
+    commits = tables.committed_offsets(spark, sf001)
+    out = from_committed(src, commits, "archiver", partitions={"tracked-posts": 12, "raw-feed": 6})
+    start = json.loads(out.starting_offsets)
+    want = {(c["topic"], str(c["partition"])): c["offset"] for c in R.table(sf001, "committed_offsets")
+            if c["group_id"] == "archiver" and c["topic"] in src.topics}
+    assert len(start["tracked-posts"]) == 12 and len(start["raw-feed"]) == 6
+    for (t, p), off in want.items():
+        assert start[t][p] == off
+    assert all(v == -2 for t, ps in start.items() for p, v in ps.items() if (t, p) not in want)
