@@ -217,3 +217,12 @@ def test_kafka_start_positions_from_commits(spark, sf001):
     for (t, p), off in want.items():
         assert start[t][p] == off
     assert all(v == -2 for t, ps in start.items() for p, v in ps.items() if (t, p) not in want)
+
+
+def test_post_summary(spark, sf001):
+    w = R.weights(sf001)
+    want = Counter()
+    for _r, p in R.accepted(sf001):
+        want[(R.utc(p["createdAt"]).strftime("%H:%M:%S"), R.label(R.score(p["text"], w)),
+              None if p["user"] is None else p["user"][1])] += 1
+    assert_same_rows(spark_rows(jobs.post_summary(spark, sf001)), want)
