@@ -80,6 +80,21 @@ def from_commits(records: DataFrame, positions: DataFrame) -> DataFrame:
     return joined.where(keep).drop("_committed")
 
 
+def observe_records(records: DataFrame, name: str = "records") -> DataFrame:
+    """Count received records and empty payloads per micro-batch.
+
+    The counts travel with the query's progress reports
+    (``lastProgress["observedMetrics"]``), so no extra pass over the data is
+    needed to watch the stream.
+    """
+    empty = F.col("value").isNull() | (F.length("value") == 0)
+    return records.observe(
+        name,
+        F.count(F.lit(1)).alias("received"),
+        F.count(F.when(empty, 1)).alias("empty"),
+    )
+
+
 def deliver(
     stream: DataFrame,
     target: jdbc.JdbcTable,
@@ -243,6 +258,7 @@ def start_validated(
     records = record_stream(spark, source)
     if positions is not None:
         records = from_commits(records, positions)
+    records = observe_records(records)
     fn = _ValidatedDelivery(
         shape,
         jdbc.ExactlyOnceDelivery(target, f"posts-{target.table}"),

@@ -226,3 +226,15 @@ def test_post_summary(spark, sf001):
         want[(R.utc(p["createdAt"]).strftime("%H:%M:%S"), R.label(R.score(p["text"], w)),
               None if p["user"] is None else p["user"][1])] += 1
     assert_same_rows(spark_rows(jobs.post_summary(spark, sf001)), want)
+
+
+def test_validated_stream_reports_counts(spark, sf001):
+    from postflow.streaming.jobs import BOUNDED, start_validated
+
+    target = _fresh_target(spark, "OBSERVED")
+    lex = P.load_lexicon(spark, sf001)
+    q = start_validated(spark, table_topic(sf001), lambda posts: E.enrich(posts, lex), target,
+                        target.with_table("OBSERVED_Q"), f"{spark.sparkContext.getCheckpointDir()}/observe-{uuid.uuid4().hex}", BOUNDED)
+    jobs._finish(q)
+    received = sum(p["observedMetrics"]["records"]["received"] for p in q.recentProgress if p.get("observedMetrics"))
+    assert received == len(R.distinct_records(sf001))
