@@ -16,7 +16,8 @@ from ..functions import sentiment as S
 from ..functions.text import client_name, tokenize
 from ..functions.times import utc_day, utc_hour
 from ..operators.hashtags import frequent_items
-from ..operators.records import latest_posts, lower_tags
+from ..operators.records import latest_posts, lower_tags, parse_records
+from ..operators.sessions import sessions
 from ..operators.scoring import BROADCAST_ROWS, fits, with_score, with_sentiment
 from ..sources import tables
 from .posts import load_lexicon
@@ -197,6 +198,28 @@ def author_activity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def author_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Each author's posting sessions over the whole topic, split by gaps of ``gap_minutes``.
+
+    Every accepted record with a screen name contributes its creation time;
+    posts counts distinct post ids.  Sessions are built per (author, hour)
+    first and then chained, so one very busy author does not fall into one
+    task.
+    """
+    gap = gap_minutes * 60_000
+    posts = parse_records(tables.topic_records(spark, folder), keep=[])
+    events = posts.where(F.col("user.screenName").isNotNull()).select(
+        F.col("user.screenName").alias("screen_name"), "id", "createdAt"
+    ).distinct()
+    out = sessions(events, "screen_name", "createdAt", "id", gap)
+    return out.select(
+        "screen_name",
+        F.timestamp_millis("start_ms").alias("session_start"),
+        F.timestamp_millis(F.col("end_ms") + F.lit(gap)).alias("session_end"),
+        F.col("count").alias("posts"),
+    )
+
+
 def top_retweeted_posts(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:
     """The ``top`` most reposted posts, ties broken by id."""
     posts = _latest(spark, folder, ["retweetCount", "user", "text"]).where(

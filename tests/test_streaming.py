@@ -47,6 +47,43 @@ def test_sliding_windows(spark, sf01):
     assert_same_rows(spark_rows(windows.sentiment_sliding_window_stream(spark, sf01)), want)
 
 
+def _sessions_by_brute_force(folder):
+    per_author = defaultdict(list)
+    for _r, p in R.accepted(folder):
+        if p["user"] is not None and p["user"][0] is not None:
+            per_author[p["user"][0]].append((p["createdAt"], p["id"]))
+    want = Counter()
+    for name, events in per_author.items():
+        events.sort(key=lambda e: e[0])
+        session = [events[0]]
+        for e in events[1:]:
+            if e[0] - session[-1][0] < GAP:
+                session.append(e)
+            else:
+                want[(name, R.utc(session[0][0]), R.utc(session[-1][0] + GAP), len({i for _, i in session if i is not None}))] += 1
+                session = [e]
+        want[(name, R.utc(session[0][0]), R.utc(session[-1][0] + GAP), len({i for _, i in session if i is not None}))] += 1
+    return want
+
+
+def test_batch_author_sessions(spark, sf01):
+    from postflow.plans import reports
+
+    assert_same_rows(spark_rows(reports.author_sessions(spark, sf01)), _sessions_by_brute_force(sf01))
+
+
+def test_sessions_split_a_hot_key_exactly(spark):
+    from postflow.operators.sessions import sessions
+
+    # One made-up key with events every 10 minutes for two days (one long
+    # session across many hour slices), then a 30-minute gap, then more.
+    times = [i * 600_000 for i in range(288)] + [287 * 600_000 + 1_800_000 + i * 60_000 for i in range(5)]
+    rows = [("hot", t, i) for i, t in enumerate(times)] + [("cold", 0, None), ("cold", 1_799_999, 1)]
+    df = spark.createDataFrame(rows, "k string, t bigint, id bigint")
+    got = sorted(tuple(r) for r in sessions(df, "k", "t", "id", 1_800_000).collect())
+    assert got == [("cold", 0, 1_799_999, 1), ("hot", 0, 287 * 600_000, 288), ("hot", times[288], times[-1], 5)]
+
+
 def test_author_sessions(spark, sf01):
     per_author = defaultdict(list)
     for _r, p in R.accepted(sf01):
