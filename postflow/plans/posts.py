@@ -434,3 +434,17 @@ def keyword_sentiment_daily(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("sentiment") == S.NEGATIVE, 1)).alias("negative"),
         F.count(F.when(F.col("sentiment") == S.NEUTRAL, 1)).alias("neutral"),
     )
+
+UTC_TIMESTAMP_SQL = """
+SELECT id, createdAt, strftime(make_timestamp(createdAt * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS created_utc
+FROM posts
+"""
+
+TOKENIZE_SQL = "SELECT id, list_filter(string_split(text, ' '), lambda x: x <> '') AS tokens FROM posts"
+
+FLATTEN_POSTS_SQL = """
+SELECT id, make_timestamp(createdAt * 1000) AS created_at, text, lang, source,
+       retweetCount AS retweet_count, "user".screenName AS screen_name, "user".location AS location,
+       list_transform(hashtagEntities, lambda h: h.text) AS hashtags
+FROM posts
+"""
