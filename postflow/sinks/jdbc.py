@@ -72,15 +72,32 @@ def append(df: DataFrame, target: JdbcTable) -> None:
     )
 
 
-def read(spark: SparkSession, target: JdbcTable) -> DataFrame:
+def read(spark: SparkSession, target: JdbcTable, partition_column: str | None = None) -> DataFrame:
     """The table's current content.
 
-    Predicates are evaluated by Spark, since some databases cannot compare
-    the large text columns Spark creates for strings.
+    With ``partition_column`` (a numeric column) the table is read over
+    ``target.num_partitions`` connections, each taking one range of the
+    column's values; otherwise one connection reads it all.  Predicates are
+    evaluated by Spark, since some databases cannot compare the large text
+    columns Spark creates for strings.
     """
     props = target.props()
     props.setdefault("pushDownPredicate", "false")
-    return spark.read.jdbc(target.url, target.table, properties=props)
+    if partition_column is None:
+        return spark.read.jdbc(target.url, target.table, properties=props)
+    with Connection(spark, target) as c:
+        lo, hi = c.bounds(target.table, partition_column)
+    if lo is None:
+        return spark.read.jdbc(target.url, target.table, properties=props)
+    return spark.read.jdbc(
+        target.url,
+        target.table,
+        column=f'"{partition_column}"',
+        lowerBound=lo,
+        upperBound=hi + 1,
+        numPartitions=target.num_partitions,
+        properties=props,
+    )
 
 
 class Connection:
@@ -114,6 +131,19 @@ class Connection:
                 rs.close()
         return False
 
+    def bounds(self, table: str, column: str) -> tuple[int | None, int | None]:
+        st = self.conn.createStatement()
+        try:
+            rs = st.executeQuery(f'SELECT MIN("{column}"), MAX("{column}") FROM {table}')
+            try:
+                rs.next()
+                lo, hi = rs.getLong(1), rs.getLong(2)
+                return (None, None) if rs.wasNull() else (lo, hi)
+            finally:
+                rs.close()
+        finally:
+            st.close()
+
     def execute(self, sql: str) -> None:
         st = self.conn.createStatement()
         try:

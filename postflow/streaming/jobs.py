@@ -325,7 +325,7 @@ def quarantine_bad_payloads(spark: SparkSession, folder: str, url: str | None =
     """Rejected records with their reason, written to a quarantine table."""
     target = _target(spark, "QUARANTINE", url)
     jdbc.append(rejected_payloads(spark, folder), target)
-    return jdbc.read(spark, target).select("topic", "partition", "offset", "reason", "value")
+    return jdbc.read(spark, target, partition_column="offset").select("topic", "partition", "offset", "reason", "value")
 
 
 # Raw delivery ---------------------------------------------------------------
@@ -344,7 +344,7 @@ def stream_to_jdbc(spark: SparkSession, folder: str, url: str | None = None) ->
     run = work_dir(spark, "stream-to-jdbc")
     target = _target(spark, "TOPIC_RECORDS", url)
     _finish(start_delivery(spark, table_topic(folder), target, f"{run}/checkpoint", BOUNDED))
-    return jdbc.read(spark, target).select(*RECORD_KEY, "value")
+    return jdbc.read(spark, target, partition_column="offset").select(*RECORD_KEY, "value")
 
 
 # Upserts ----------------------------------------------------------------------
@@ -427,7 +427,7 @@ def upsert_enriched_posts(spark: SparkSession, folder: str, url: str | None = No
     run = work_dir(spark, "upsert")
     target = _target(spark, "LATEST_ENRICHED_POSTS", url)
     _finish(start_upsert(spark, table_topic(folder), load_lexicon(spark, folder), target, f"{run}/checkpoint", zone, BOUNDED))
-    return jdbc.read(spark, target).select("id", *ENRICHED_COLUMNS)
+    return jdbc.read(spark, target, partition_column="id").select("id", *ENRICHED_COLUMNS)
 
 
 # Scans, live tables and publishing ---------------------------------------------
@@ -518,4 +518,4 @@ def jdbc_append(spark: SparkSession, folder: str, url: str | None = None) -> Dat
     """Append the enriched landed posts to a SQL table, created when absent; its content."""
     target = _target(spark, "ENRICHED_LANDED_POSTS", url)
     jdbc.append(enrich_landed_posts(spark, folder), target)
-    return jdbc.read(spark, target)
+    return jdbc.read(spark, target, partition_column="id")

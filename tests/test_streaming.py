@@ -275,3 +275,13 @@ def test_validated_stream_reports_counts(spark, sf001):
     jobs._finish(q)
     received = sum(p["observedMetrics"]["records"]["received"] for p in q.recentProgress if p.get("observedMetrics"))
     assert received == len(R.distinct_records(sf001))
+
+
+def test_stream_to_jdbc_delivers_each_record(spark, sf01):
+    want = Counter((r["topic"], r["partition"], r["offset"], R.decode(r["value"])) for r in R.distinct_records(sf01))
+    assert_same_rows(spark_rows(jobs.stream_to_jdbc(spark, sf01)), want)
+
+
+def test_post_feed_scan_keeps_rows(spark, sf001):
+    want = Counter(R.row_tuple(r) for r in R.table(sf001, "posts"))
+    assert_same_rows(spark_rows(jobs.post_feed_scan(spark, sf001)), want)
