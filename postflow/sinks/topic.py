@@ -17,9 +17,23 @@ from ..sources.topic import KafkaTopics, TopicFolder
 
 DEFAULT_PARTITIONS = 12
 
+# Offsets of stream batch n start at n << 44, above every offset of batch n-1.
+BATCH_OFFSET_BITS = 44
 
-def publish(records: DataFrame, target: KafkaTopics | TopicFolder, topic: str, partitions: int = DEFAULT_PARTITIONS) -> None:
-    """Write ``key`` and ``value`` columns (string or binary) as records of ``topic``."""
+
+def publish(
+    records: DataFrame,
+    target: KafkaTopics | TopicFolder,
+    topic: str,
+    partitions: int = DEFAULT_PARTITIONS,
+    batch_id: int | None = None,
+) -> None:
+    """Write ``key`` and ``value`` columns (string or binary) as records of ``topic``.
+
+    ``batch_id`` marks one micro-batch of a stream: a folder target then
+    gets the batch in its own sub-folder, overwritten if Spark replays the
+    batch, with offsets above those of earlier batches.
+    """
     kv = records.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
     if isinstance(target, KafkaTopics):
         writer = (
@@ -35,13 +49,17 @@ def publish(records: DataFrame, target: KafkaTopics | TopicFolder, topic: str, p
         return
     part = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
     placed = kv.withColumn("partition", part).repartition(partitions, "partition")
+    base = F.lit(0 if batch_id is None else batch_id << BATCH_OFFSET_BITS)
     out = placed.select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
         "partition",
-        F.monotonically_increasing_id().alias("offset"),
+        (base + F.monotonically_increasing_id()).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(1).alias("timestampType"),
     )
-    out.write.mode("append").parquet(target.folder)
+    if batch_id is None:
+        out.write.mode("append").parquet(target.folder)
+    else:
+        out.write.mode("overwrite").parquet(f"{target.folder.rstrip('/')}/batch={batch_id}")

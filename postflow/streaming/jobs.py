@@ -488,6 +488,39 @@ def topic_publish(spark: SparkSession, folder: str, topic: str = "tracked-posts"
     return _read_back(spark, out)
 
 
+def start_ingest(
+    spark: SparkSession,
+    feed_folder: str,
+    keyword: str,
+    target: KafkaTopics | TopicFolder,
+    topic: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    glob: str = "*.parquet",
+) -> StreamingQuery:
+    """Publish landed posts that mention ``keyword`` as they arrive, keyed by post id.
+
+    The feed is read with the fixed post schema; the keyword filter runs
+    before encoding.  A Kafka target uses the connector's stream sink with
+    ``acks=all``; a folder target gets one sub-folder per micro-batch.
+    """
+    feed = read_post_feed_stream(spark, feed_folder, glob=glob)
+    records = keyed_json(keep_mentions(feed, keyword))
+    if isinstance(target, KafkaTopics):
+        writer = (
+            records.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", target.servers)
+            .option("topic", topic)
+            .option("kafka.acks", "all")
+            .option("checkpointLocation", checkpoint)
+        )
+    else:
+        writer = records.writeStream.foreachBatch(
+            lambda batch, batch_id: publish(batch, target, topic, batch_id=batch_id)
+        ).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or EVERY_5_SECONDS)).start()
+
+
 def ingest_tracked_posts(
     spark: SparkSession,
     folder: str,

@@ -285,3 +285,22 @@ def test_stream_to_jdbc_delivers_each_record(spark, sf01):
 def test_post_feed_scan_keeps_rows(spark, sf001):
     want = Counter(R.row_tuple(r) for r in R.table(sf001, "posts"))
     assert_same_rows(spark_rows(jobs.post_feed_scan(spark, sf001)), want)
+
+
+def test_ingested_posts_feed_the_enrichment(spark, sf001, tmp_path):
+    """Posts published by the ingest stream come back out of the flagship enrichment."""
+    from postflow.sources import tables
+    from postflow.sources.topic import TopicFolder
+
+    topic_dir = str(tmp_path / "topic")
+    q = jobs.start_ingest(spark, sf001, "skyrail", TopicFolder(topic_dir), "tracked-posts",
+                          str(tmp_path / "ingest-checkpoint"), jobs.BOUNDED, glob="posts.parquet")
+    jobs._finish(q)
+    lex = P.load_lexicon(spark, sf001)
+    target = _fresh_target(spark, "E2E")
+    source = TopicFolder(topic_dir, glob="*.parquet")
+    jobs._finish(jobs.start_validated(spark, source, lambda posts: E.enrich(posts, lex), target,
+                                      target.with_table("E2E_Q"), str(tmp_path / "enrich-checkpoint"), jobs.BOUNDED))
+    tracked = tables.posts(spark, sf001).where(F.lower("text").rlike("(^|[^\\p{L}\\p{N}_])skyrail($|[^\\p{L}\\p{N}_])"))
+    want = spark_rows(E.enrich(tracked.where(F.col("createdAt").isNotNull() & F.col("text").isNotNull()), lex))
+    assert_same_rows(spark_rows(jdbc.read(spark, target).select(*E.enriched_columns())), want)
