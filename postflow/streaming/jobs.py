@@ -225,7 +225,7 @@ class _ValidatedDelivery:
         self.rejects = rejects
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        checked = validate_records(batch).persist()
+        checked = validate_records(batch).drop("key", "value").persist()
         try:
             bad = checked.where(F.col("reason").isNotNull()).select(
                 *RECORD_KEY, "reason", F.col("value_text").alias("value")
@@ -359,8 +359,6 @@ class _UpsertLatest:
     so a replay changes nothing.
     """
 
-    ORDER = ["rec_ts", "rec_partition", "rec_offset"]
-
     def __init__(self, target: jdbc.JdbcTable, lexicon: S.Lexicon, zone: str):
         self.target = target
         self.stage = target.with_table(f"{target.table}_STAGE")
