@@ -304,3 +304,44 @@ def test_ingested_posts_feed_the_enrichment(spark, sf001, tmp_path):
     tracked = tables.posts(spark, sf001).where(F.lower("text").rlike("(^|[^\\p{L}\\p{N}_])skyrail($|[^\\p{L}\\p{N}_])"))
     want = spark_rows(E.enrich(tracked.where(F.col("createdAt").isNotNull() & F.col("text").isNotNull()), lex))
     assert_same_rows(spark_rows(jdbc.read(spark, target).select(*E.enriched_columns())), want)
+
+
+def _records_file(spark, folder, values, first_offset):
+    import datetime as dt
+
+    rows = [
+        (None, v.encode(), "tracked-posts", 0, first_offset + i, dt.datetime(2026, 3, 2, 10, 0, i), 0)
+        for i, v in enumerate(values)
+    ]
+    from postflow.schema import RECORD_SCHEMA
+
+    spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_files_arriving_in_turn_are_delivered_once(spark, tmp_path):
+    from postflow.sources.topic import TopicFolder
+
+    topic_dir, cp = str(tmp_path / "topic"), str(tmp_path / "checkpoint")
+    target = _fresh_target(spark, "IN_TURN")
+    src = TopicFolder(topic_dir)
+    # Made-up payloads: two files arrive one after the other.
+    _records_file(spark, topic_dir, ["good", "bad"], 0)
+    jobs._finish(jobs.start_delivery(spark, src, target, cp, jobs.BOUNDED))
+    assert jdbc.read(spark, target).count() == 2
+    _records_file(spark, topic_dir, ["meh"], 2)
+    jobs._finish(jobs.start_delivery(spark, src, target, cp, jobs.BOUNDED))
+    assert sorted(r.value for r in jdbc.read(spark, target).collect()) == ["bad", "good", "meh"]
+    jobs._finish(jobs.start_delivery(spark, src, target, cp, jobs.BOUNDED))
+    assert jdbc.read(spark, target).count() == 3
+
+
+def test_feed_file_with_wrong_types_fails_the_stream(spark, tmp_path):
+    from postflow.sources.feed import read_post_feed_stream
+
+    feed = str(tmp_path / "feed")
+    # A made-up landed file whose createdAt is text instead of epoch milliseconds.
+    spark.createDataFrame([(1, "2026-03-02", "hi")], "id bigint, createdAt string, text string").write.parquet(feed)
+    stream = read_post_feed_stream(spark, feed)
+    q = stream.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start()
+    with pytest.raises(Exception):
+        jobs._finish(q)
