@@ -106,7 +106,6 @@ def deliver(
     writer = (
         stream.writeStream.foreachBatch(jdbc.ExactlyOnceDelivery(target, query_key))
         .option("checkpointLocation", checkpoint)
-        .queryName(query_key)
     )
     return writer.trigger(**(trigger or EVERY_5_SECONDS)).start()
 

@@ -32,6 +32,8 @@ from .jobs import BOUNDED, _finish
 
 LATENESS = "4 days"
 LATENESS_MS = 4 * 24 * 3600 * 1000
+# Records of different partitions reach the job up to this much out of record-time order.
+ARRIVAL_SKEW = "1 day"
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
@@ -234,7 +236,7 @@ def first_deliveries(posts: DataFrame) -> DataFrame:
         "offset",
     )
     return (
-        slim.withWatermark("timestamp", "1 hour")
+        slim.withWatermark("timestamp", ARRIVAL_SKEW)
         .groupBy("id")
         .applyInPandasWithState(
             _first_delivery, _FIRST_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
