@@ -51,7 +51,8 @@ def stop_words(word_lists: DataFrame) -> DataFrame:
     return word_lists.where(F.col("list") == "stop").select(F.lower("value").alias("word")).distinct()
 
 
-def _sql_string(s: str) -> str:
+def sql_string(s: str) -> str:
+    """A Spark SQL string literal holding ``s``."""
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -106,7 +107,7 @@ def score_sql(text_sql: str, lexicon: Lexicon) -> str:
     toks = tokens_sql(text_sql)
     terms = []
     for weight, words in lexicon.groups.items():
-        in_list = ", ".join(_sql_string(w) for w in words)
+        in_list = ", ".join(sql_string(w) for w in words)
         terms.append(f"({weight}) * size(filter({toks}, t -> t IN ({in_list})))")
     total = " + ".join(terms) if terms else "0"
     return f"CAST(CASE WHEN {text_sql} IS NULL THEN NULL ELSE {total} END AS INT)"

@@ -212,7 +212,7 @@ def stopword_filter(spark: SparkSession, folder: str) -> DataFrame:
         raise ValueError("stop list too large to compile")
     toks = S.tokens_sql("`text`")
     if rows:
-        words = ", ".join(S._sql_string(r["word"]) for r in rows)
+        words = ", ".join(S.sql_string(r["word"]) for r in rows)
         expr = f"filter({toks}, t -> NOT (t IN ({words})))"
     else:
         expr = toks
