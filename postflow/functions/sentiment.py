@@ -10,9 +10,9 @@ Lines are whole and untrimmed, repeats count, a word on both lists cancels
 out and an entry holding a space can never equal a token.
 
 A lexicon of bounded size is compiled into the scoring expression: one
-hashed ``IN`` set per distinct weight, applied with ``filter`` over the token
-array.  That keeps scoring stateless and narrow, so it runs the same in batch
-and in a stream.  A lexicon above the bound is scored with a join instead
+pass of ``aggregate`` over the token array, each token looked up in one
+hashed ``IN`` set per distinct weight.  That keeps scoring stateless and
+narrow, so it runs the same in batch and in a stream.  A lexicon above the bound is scored with a join instead
 (see ``postflow.operators.scoring``).
 """
 
@@ -105,11 +105,12 @@ def score_sql(text_sql: str, lexicon: Lexicon) -> str:
     if lexicon.groups is None:
         raise ValueError("lexicon is too large to inline; score it with a join")
     toks = tokens_sql(text_sql)
-    terms = []
-    for weight, words in lexicon.groups.items():
-        in_list = ", ".join(sql_string(w) for w in words)
-        terms.append(f"({weight}) * size(filter({toks}, t -> t IN ({in_list})))")
-    total = " + ".join(terms) if terms else "0"
+    cases = " ".join(
+        f"WHEN t IN ({', '.join(sql_string(w) for w in words)}) THEN {weight}"
+        for weight, words in lexicon.groups.items()
+    )
+    step = f"CASE {cases} ELSE 0 END" if cases else "0"
+    total = f"aggregate({toks}, 0, (acc, t) -> acc + {step})"
     return f"CAST(CASE WHEN {text_sql} IS NULL THEN NULL ELSE {total} END AS INT)"
 
 
