@@ -136,11 +136,13 @@ def client_name(source: Column | str, full_entities: bool = False) -> Column:
     empty link gives the empty string.
     """
     s = as_column(source)
-    inner = F.regexp_extract(s, LINK_PATTERN, 1)
+    # The whole first link, NULL when there is none; the group is then taken
+    # from that short match, so the full text is scanned once.
+    link = F.regexp_substr(s, F.lit(LINK_PATTERN))
+    inner = F.regexp_extract(link, LINK_PATTERN, 1)
     inner = F.regexp_replace(inner, TAG_PATTERN, "")
     inner = _html_unescape(inner) if full_entities else _decode_xml_entities(inner)
-    inner = F.trim(F.regexp_replace(inner, r"\s+", " "))
-    return F.when(s.rlike(LINK_PATTERN), inner)
+    return F.trim(F.regexp_replace(inner, r"\s+", " "))
 
 
 def at_line(screen_name: Column | str, text: Column | str) -> Column:
