@@ -81,13 +81,25 @@ def reject_reason_of_types(raw: Column | str, text: Column | str, v: Column, cre
     )
 
 
-def post_struct(v: Column) -> Column:
+def is_object_at(v: Column, path: str) -> Column:
+    """True when the value at ``path`` is a JSON object.
+
+    Casting to an empty struct succeeds for any object and fails for
+    anything else, without describing the object's fields.
+    """
+    return F.try_variant_get(v, path, "struct<>").isNotNull()
+
+
+def post_struct(v: Column, validated: bool = False) -> Column:
     """The post-schema fields of a parsed payload as one struct.
 
     ``user`` is NULL when absent, null or not an object, and a struct of
-    NULLs for ``{}``; ``hashtagEntities`` keeps payload order.
+    NULLs for ``{}``; ``hashtagEntities`` keeps payload order.  With
+    ``validated`` the payload has passed ``reject_reason``, so ``createdAt``
+    and ``text`` are known to be an integer and a string and are read
+    without checking their types again.
     """
-    user_is_object = variant_type(v, "$.user").startswith("OBJECT")
+    user_is_object = is_object_at(v, "$.user")
     user = F.when(
         user_is_object,
         F.struct(
@@ -97,8 +109,8 @@ def post_struct(v: Column) -> Column:
     )
     return F.struct(
         typed_field(v, "$.id", "bigint").alias("id"),
-        typed_field(v, "$.createdAt", "bigint").alias("createdAt"),
-        typed_field(v, "$.text", "string").alias("text"),
+        (F.try_variant_get(v, "$.createdAt", "bigint") if validated else typed_field(v, "$.createdAt", "bigint")).alias("createdAt"),
+        (F.try_variant_get(v, "$.text", "string") if validated else typed_field(v, "$.text", "string")).alias("text"),
         typed_field(v, "$.lang", "string").alias("lang"),
         typed_field(v, "$.source", "string").alias("source"),
         typed_field(v, "$.retweetCount", "int").alias("retweetCount"),

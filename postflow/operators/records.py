@@ -73,7 +73,7 @@ def parse_records(records: DataFrame, keep: list[str] | None = None, strict: boo
 
 def posts_from_validated(checked: DataFrame, keep: list[str]) -> DataFrame:
     """Posts of the accepted rows of ``validate_records`` output."""
-    post = F.explode(F.when(F.col("reason").isNull(), F.array(P.post_struct(F.col("_doc"))))).alias("_post")
+    post = F.explode(F.when(F.col("reason").isNull(), F.array(P.post_struct(F.col("_doc"), validated=True)))).alias("_post")
     return checked.select(*keep, post).select(*keep, *[F.col(f"_post.{c}").alias(c) for c in POST_COLUMNS])
 
 
