@@ -25,10 +25,11 @@ from ..functions.payload import post_to_json
 from ..functions.text import decode_utf8
 from ..operators.keywords import keep_mentions
 from ..operators.records import latest_per_post, parse_records, posts_from_validated, validate_records
-from ..operators.scoring import with_sentiment
+from ..operators.scoring import fits, with_sentiment
 from ..operators.sequence import with_sequence
 from ..plans.enrich import enrich, summarize
 from ..plans.posts import DEFAULT_KEYWORD, enrich_landed_posts, load_lexicon
+from ..plans.records import MAX_POSITIONS
 from ..plans.records import quarantine_bad_payloads as rejected_payloads
 from ..schema import ENRICHED_COLUMNS, POST_COLUMNS, RECORD_KEY
 from ..session import work_dir
@@ -73,9 +74,12 @@ def from_commits(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after the group's committed offset; all records of partitions without one.
 
     The positions table has one row per partition, so it is broadcast to the
-    stream without a shuffle.
+    stream without a shuffle once its size is checked; past that bound it is
+    joined by a shuffle on the partition key.
     """
-    joined = records.join(F.broadcast(positions), ["topic", "partition"], "left")
+    if fits(positions, MAX_POSITIONS):
+        positions = F.broadcast(positions)
+    joined = records.join(positions, ["topic", "partition"], "left")
     keep = F.col("_committed").isNull() | (F.col("offset") >= F.col("_committed"))
     return joined.where(keep).drop("_committed")
 
