@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from postflow.plans import enrich as E
 from postflow.plans import posts as P
 from postflow.sinks import jdbc
-from postflow.sources.topic import table_topic
+from postflow.sources import tables
+from postflow.sources.topic import read_topic, table_topic
 from postflow.streaming import jobs, windows
 from tests import reference as R
 from tests.conftest import assert_same_rows, spark_rows
@@ -121,7 +122,6 @@ def test_stream_dedupe_keeps_first_record(spark, odd):
 def test_enriched_stream_equals_batch(spark, odd):
     """The streamed enrichment equals the batch enrichment of the distinct accepted records."""
     from postflow.operators.records import parse_records
-    from postflow.sources import tables
 
     streamed = spark_rows(jobs.enrich_posts(spark, odd))
     parsed = parse_records(tables.topic_records(spark, odd)).dropDuplicates(["topic", "partition", "offset"])
@@ -191,7 +191,6 @@ def test_payload_sentiment_scores_whole_value(spark, sf001):
 
 def test_upsert_keeps_latest_record(spark, odd):
     from postflow.operators.records import latest_posts
-    from postflow.sources import tables
 
     latest = latest_posts(tables.topic_records(spark, odd), ["id", *P.POST_COLUMNS[1:]])
     want = spark_rows(E.enrich(latest, P.load_lexicon(spark, odd), keep=["id"]))
@@ -210,6 +209,22 @@ def test_resume_from_group_commits(spark, sf001):
     assert jobs.enrich_posts(spark, sf001, resume_group=group).count() == n
 
 
+def test_resume_positions_past_broadcast_bound_join_by_shuffle(spark, sf001, monkeypatch):
+    records = read_topic(spark, table_topic(sf001)).select("topic", "partition", "offset")
+    commits = tables.committed_offsets(spark, sf001)
+    group = sorted(r["group_id"] for r in commits.select("group_id").distinct().collect())[0]
+    positions = jobs.resume_positions(spark, commits, group)
+    hinted = jobs.from_commits(records, positions)
+    small = Counter(tuple(r) for r in hinted.collect())
+    monkeypatch.setattr(jobs, "MAX_POSITIONS", 0)
+    shuffled = jobs.from_commits(records, positions)
+    # Past the bound no broadcast is forced; Spark may still choose one by its own size estimate.
+    assert "strategy=broadcast" in hinted._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" not in shuffled._jdf.queryExecution().analyzed().toString()
+    assert Counter(tuple(r) for r in shuffled.collect()) == small
+    assert sum(small.values()) > 0
+
+
 def test_topic_scan_equals_distinct_records(spark, sf001):
     want = Counter(R.row_tuple(r) for r in R.distinct_records(sf001))
     assert_same_rows(spark_rows(jobs.topic_scan(spark, sf001)), want)
@@ -241,7 +256,6 @@ def test_run_folders_live_under_the_session_checkpoint_folder(spark):
 def test_kafka_start_positions_from_commits(spark, sf001):
     import json
 
-    from postflow.sources import tables
     from postflow.sources.topic import KafkaTopics, from_committed
 
     src = KafkaTopics("broker:9092", ("tracked-posts", "raw-feed"))
@@ -289,7 +303,6 @@ def test_post_feed_scan_keeps_rows(spark, sf001):
 
 def test_ingested_posts_feed_the_enrichment(spark, sf001, tmp_path):
     """Posts published by the ingest stream come back out of the flagship enrichment."""
-    from postflow.sources import tables
     from postflow.sources.topic import TopicFolder
 
     topic_dir = str(tmp_path / "topic")
