@@ -1,8 +1,9 @@
-"""Write whole files from rows, through Spark's own commit of tasks.
+"""Write binary files through Spark's own commit of tasks.
 
-A row holds one file.  Spark writes it as a text row whose line ending is the
-constant that every file of the format ends with, so task retries and lost
-executors never leave half a file, on any file system that Spark can write.
+A row holds a file or a record of one.  Spark writes it as a text row whose
+line ending is the constant that closes every file or record of the format, so
+task retries and lost executors never leave half a file, on any file system
+that Spark can write.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_files(contents: DataFrame, path: str, ending: str) -> None:
-    """One file for each row of ``contents``, whose binary ``content`` lacks ``ending``."""
-    contents.select(contents["content"].cast("string")).write.option("lineSep", ending).option("maxRecordsPerFile", 1).text(path)
+def write_files(contents: DataFrame, path: str, ending: str, rows_in_file: int = 1, compression: str = "none") -> None:
+    """Write the binary ``content`` of each row and ``ending``, up to ``rows_in_file`` rows a file."""
+    lines = contents.select(contents["content"].cast("string"))
+    lines.write.option("lineSep", ending).option("maxRecordsPerFile", rows_in_file).option("compression", compression).text(path)
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:

@@ -189,6 +189,8 @@ def place(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
     ranked = dealt.withColumn("rank", F.row_number().over(Window.partitionBy("length", "bucket").orderBy(*own)) - 1)
     ranked = ranked.join(sizes.select("length", "bucket", before.alias("before")), ["length", "bucket"])
 
+    columns = pieces.columns
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, segments = shared.value
         for f in frames:
@@ -196,10 +198,10 @@ def place(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
             length = f["length"].to_numpy()
             _, first, each, sequence, offset = segments[np.searchsorted(keys, length * (1 << 48) + rank, side="right") - 1].T
             i = rank - first
-            yield f[pieces.columns].assign(sequence_id=sequence + i // each, offset=offset + i % each * length)
+            yield f[columns].assign(sequence_id=sequence + i // each, offset=offset + i % each * length)
 
     schema = StructType(list(pieces.schema.fields)).add("sequence_id", "long").add("offset", "long")
-    return ranked.select(*pieces.columns, "rank", "before").mapInPandas(run, schema)
+    return ranked.select(*columns, "rank", "before").mapInPandas(run, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE) -> DataFrame:
