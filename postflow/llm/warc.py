@@ -76,7 +76,7 @@ def archive_records(spark: SparkSession, path: str) -> DataFrame:
             for name, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
                 data = content.as_py()
                 data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
-                part = re.search(r"part-(\d+).*?-c(\d+)", name)
+                part = re.search(r"part-(\d+)-.*-c(\d+)\.", name)
                 file = "-".join(part.groups()) if part else name.rpartition("/")[2]
                 rows = [(a, n, i, hashlib.sha256(data[a : a + n]).hexdigest()) for a, n, i, _ in parse_records(data)]
                 offset, length, record, digest = zip(*rows, strict=True) if rows else ([],) * 4
