@@ -21,8 +21,8 @@ from postflow.llm.staging import ragged_index
 SPACE_RUN = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}] "
 CUT = re.compile(r"(?<=\S)(?= )")
 
-#: The cache starts anew beyond this many parts, and never keeps longer parts.
-CACHED_PARTS = 400_000
+#: Beyond this many parts the cache keeps those that came in several batches, and never longer ones.
+CACHED_PARTS = 500_000
 CACHED_CHARS = 64
 
 
@@ -44,6 +44,7 @@ class PartEncoder:
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
+        self.uses = np.zeros(0, np.int32)
 
     def _find(self, keys: list[object]) -> np.ndarray:
         """Slots of the keys; a string key stands for " " + key, a 1-tuple for the start of a text."""
@@ -58,14 +59,24 @@ class PartEncoder:
             self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.pool = np.concatenate([self.pool, flat])
-        return np.fromiter(map(slots.__getitem__, keys), np.int64, len(keys))
+            self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int32)])
+        found = np.fromiter(map(slots.__getitem__, keys), np.int64, len(keys))
+        self.uses[found] += 1
+        return found
 
     def _forget(self) -> None:
-        if len(self.slots) > CACHED_PARTS:
-            self._clear()
+        if len(self.slots) <= CACHED_PARTS:
             return
-        for k in [k for k in self.slots if len(k[0] if isinstance(k, tuple) else k) > CACHED_CHARS]:
-            del self.slots[k]
+        size = lambda k: len(k[0] if isinstance(k, tuple) else k)
+        uses = self.uses.tolist()
+        kept = [(k, i) for k, i in self.slots.items() if uses[i] > 1 and size(k) <= CACHED_CHARS]
+        if len(kept) > CACHED_PARTS // 2:
+            kept = []
+        old = np.fromiter((i for _, i in kept), np.int64, len(kept))
+        lengths = self.lengths[old]
+        self.pool = self.pool[ragged_index(self.starts[old], lengths)]
+        self.starts, self.lengths, self.uses = np.cumsum(lengths) - lengths, lengths, np.zeros(len(kept), np.int32)
+        self.slots = {k: i for i, (k, _) in enumerate(kept)}
 
     def _encode_cut(self, parts: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``parts``: those of all texts in order, without the space they begin with."""
@@ -117,7 +128,7 @@ class TokenizerEncoder(PartEncoder):
         self.tokenizer.encode_special_tokens = True
 
     def encode_parts(self, parts: list[str], first: list[bool]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
+        return [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
 
 _ENCODERS: dict[tuple[type, str], PartEncoder] = {}
