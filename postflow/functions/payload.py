@@ -15,7 +15,7 @@ type check, so a mistyped field reads as NULL without rejecting the post.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from .text import as_column
@@ -30,8 +30,16 @@ _NULL = "VOID"
 
 
 def parse_json(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(as_column(text))
+    """Parse JSON text into a VARIANT; NULL when it is not one valid JSON value.
+
+    The parser stops after the first value.  Read as the first of two array
+    items, the text must end where its value ends.  Of a repeated key the last
+    value counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    pair = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(',"end"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe("end") & F.variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
 
 
 def variant_type(v: Column, path: str) -> Column:

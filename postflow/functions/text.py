@@ -19,10 +19,11 @@ WORD_CHARS = r"\p{L}\p{N}_"
 
 # The first <a> element of a client link: any case, attributes allowed (a
 # quoted attribute may hold '>'), up to its closing tag or the end of text.
-LINK_PATTERN = r"""(?is)<a(?:\s(?:[^>"']|"[^"]*"|'[^']*')*+)?>(.*?)(?:</a\s*>|\z)"""
+LINK_PATTERN = r"""(?is)<a(?:\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+)?>(.*?)(?:</a\s*>|\z)"""
 
-# Any tag inside the link text, quoted attributes included.
-TAG_PATTERN = r"""<(?:[^>"']|"[^"]*"|'[^']*')*>"""
+# Any tag inside the link text, quoted attributes included.  No repeat gives back what
+# it took, so an unclosed tag of any length needs no stack.
+TAG_PATTERN = r"""<(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 
 # The five XML entities, decoded in this order with &amp; last so that
 # "&amp;lt;" becomes "&lt;" and not "<".

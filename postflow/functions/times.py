@@ -17,9 +17,19 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
+# Milliseconds of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def _in_range(ms: Column | str) -> Column:
+    """Milliseconds that a timestamp can hold, others as NULL."""
+    m = as_column(ms)
+    return F.when(m.between(FIRST_MS, LAST_MS), m)
+
+
 def utc_wall_clock(ms: Column | str) -> Column:
-    """Epoch milliseconds as a UTC wall-clock ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("MILLISECOND", as_column(ms), _epoch())
+    """Epoch milliseconds as a UTC wall-clock ``TIMESTAMP_NTZ``; NULL outside the years 1 to 9999."""
+    return F.timestamp_add("MILLISECOND", _in_range(ms), _epoch())
 
 
 def record_wall_clock(ts: Column | str) -> Column:
@@ -28,8 +38,8 @@ def record_wall_clock(ts: Column | str) -> Column:
 
 
 def millis_to_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds as an instant (``TIMESTAMP``); NULL stays NULL."""
-    return F.timestamp_millis(as_column(ms))
+    """Epoch milliseconds as an instant (``TIMESTAMP``); NULL outside the years 1 to 9999."""
+    return F.timestamp_millis(_in_range(ms))
 
 
 def time_of_day(ms: Column | str, zone: str = "UTC") -> Column:

@@ -9,6 +9,8 @@ which is what tests and single-machine runs need.
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
 import tempfile
 import uuid
@@ -85,6 +87,16 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return _join(root, f"postflow/{job}/{uuid.uuid4().hex}")
 
 
+def resumable_dir(spark: SparkSession, job: str, *names: str) -> str:
+    """The folder of ``job`` for these inputs and targets, the same in every run.
+
+    A stream with its checkpoint here goes on where its last run ended.
+    """
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    digest = hashlib.sha256("\n".join(names).encode()).hexdigest()[:32]
+    return _join(configured or ensure_checkpoint_dir(spark), f"postflow/{job}/{digest}")
+
+
 def _join(root: str, rel: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + rel
@@ -108,15 +120,20 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = ensure_checkpoint_dir(spark)
-    if "://" in root and not root.startswith("file:"):
-        raise RuntimeError("install the package on the executors or pass it with --py-files")
-    local_root = root.removeprefix("file:")
-    target = os.path.join(local_root, f"postflow-{uuid.uuid4().hex}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.join("postflow", os.path.relpath(full, pkg_dir)))
+    # Through Hadoop's file systems, so that the folder may be in any store.
+    target = _join(root, f"postflow-{uuid.uuid4().hex}.zip")
+    path = sc._jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path)
+    try:
+        out.write(packed.getvalue())
+    finally:
+        out.close()
     sc.addPyFile(target)
     _SHIPPED.add(app)

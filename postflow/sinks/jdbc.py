@@ -192,6 +192,20 @@ class Connection:
             self.conn.setAutoCommit(True)
 
 
+def stream_key(spark: SparkSession, name: str) -> str:
+    """The ledger key of the running stream: two streams that share a table never share a key.
+
+    Spark keeps a stream's id in its checkpoint, so a restart has the same key.
+    """
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{name}:{query}" if query else name
+
+
+def run_only(batch: DataFrame) -> None:
+    """Run a replayed batch without delivering it: Spark expects its state to be committed."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 class ExactlyOnceDelivery:
     """A ``foreachBatch`` function that delivers every micro-batch exactly once.
 
@@ -224,8 +238,10 @@ class ExactlyOnceDelivery:
     def __call__(self, batch: DataFrame, batch_id: int, cached: bool = False) -> None:
         spark = batch.sparkSession
         self.ensure_tables(spark, batch)
+        key = stream_key(spark, self.query_key)
         with Connection(spark, self.target) as c:
-            if c.ledger_has(self.query_key, batch_id):
+            if c.ledger_has(key, batch_id):
+                run_only(batch)
                 return
         rows = batch if cached else batch.persist()
         try:
@@ -240,9 +256,9 @@ class ExactlyOnceDelivery:
                 )
             with Connection(spark, self.target) as c:
                 if empty:
-                    c.record_only(self.query_key, batch_id)
+                    c.record_only(key, batch_id)
                 else:
-                    c.move_and_record(self.stage.table, self.target.table, batch.columns, self.query_key, batch_id)
+                    c.move_and_record(self.stage.table, self.target.table, batch.columns, key, batch_id)
         finally:
             if not cached:
                 rows.unpersist()

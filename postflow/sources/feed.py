@@ -14,7 +14,7 @@ def read_post_feed_stream(
     files_per_trigger: int = 2,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Stream post files from ``folder``, a few files per trigger.
+    """Stream the post files or folders of ``folder`` that match ``glob``, a few files per trigger.
 
     The schema is fixed and never inferred.  A Parquet file whose columns
     have other types fails the query instead of widening the table; JSON
@@ -22,9 +22,8 @@ def read_post_feed_stream(
     """
     reader = (
         spark.readStream.schema(POST_SCHEMA)
-        .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", str(files_per_trigger))
     )
     if file_format == "json":
-        return reader.option("mode", "FAILFAST").json(folder)
-    return reader.format(file_format).load(folder)
+        return reader.option("mode", "FAILFAST").json(f"{folder}/{glob}")
+    return reader.format(file_format).load(f"{folder}/{glob}")

@@ -123,10 +123,11 @@ def read_topic_stream(spark: SparkSession, src: TopicSource) -> DataFrame:
     """The source as a stream, from its earliest offset on a fresh checkpoint."""
     if isinstance(src, KafkaTopics):
         return _kafka_reader(spark.readStream, src).load().select(*RECORD_SCHEMA.fieldNames())
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", src.glob)
+    reader = spark.readStream.schema(RECORD_SCHEMA)
     if src.files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(src.files_per_trigger))
-    return _keep_topics(reader.parquet(src.folder), src.topics)
+    # As part of the path, the pattern matches a table written as one file or as a folder of part files.
+    return _keep_topics(reader.parquet(f"{src.folder}/{src.glob}"), src.topics)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

@@ -32,22 +32,27 @@ from ..plans.posts import DEFAULT_KEYWORD, enrich_landed_posts, load_lexicon
 from ..plans.records import MAX_POSITIONS
 from ..plans.records import quarantine_bad_payloads as rejected_payloads
 from ..schema import ENRICHED_COLUMNS, POST_COLUMNS, RECORD_KEY
-from ..session import work_dir
+from ..session import resumable_dir, work_dir
 from ..sinks import jdbc, live
 from ..sinks.topic import publish
 from ..sources import tables
 from ..sources.feed import read_post_feed_stream
 from ..sources.topic import KafkaTopics, TopicFolder, TopicSource, read_topic, read_topic_stream, table_topic
 
-# Copies of a record arrive within this delay of each other (record time).
+# Copies of a record are landed within this delay of each other, whatever their record times.
 RECORD_DEDUP_DELAY = "7 days"
 EVERY_5_SECONDS = {"processingTime": "5 seconds"}
 BOUNDED = {"availableNow": True}
 
 
 def dedupe_record_stream(records: DataFrame, delay: str = RECORD_DEDUP_DELAY) -> DataFrame:
-    """One row per record of a stream; dedup state is kept for ``delay`` of record time."""
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+    """One row per record of a stream of files; dedup state is kept for ``delay`` after a file was written.
+
+    Files are read in the order in which they were written, so no record is
+    too late for the watermark, however old the record itself is.
+    """
+    landed = records.select("*", F.col("_metadata.file_modification_time").alias("_landed"))
+    return landed.withWatermark("_landed", delay).dropDuplicatesWithinWatermark(RECORD_KEY).drop("_landed")
 
 
 def record_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
@@ -164,8 +169,8 @@ def start_archive(
 
 def archive_raw_payloads(spark: SparkSession, folder: str, url: str | None = None, live_name: str = "raw_payloads") -> DataFrame:
     """Archive every topic record's payload text to SQL; the archived rows."""
-    run = work_dir(spark, "archive")
     target = _target(spark, "RAW_PAYLOADS", url)
+    run = resumable_dir(spark, "archive", folder, target.url)
     for q in start_archive(spark, table_topic(folder), target, live_name, run, BOUNDED):
         _finish(q)
     return jdbc.read(spark, target)
@@ -205,8 +210,8 @@ def start_payload_sentiment(
 
 def payload_sentiment(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
     """Label each topic payload from the word lists and save value and label to SQL."""
-    run = work_dir(spark, "payload-sentiment")
     target = _target(spark, "PAYLOAD_SENTIMENT", url)
+    run = resumable_dir(spark, "payload-sentiment", folder, target.url)
     lexicon = load_lexicon(spark, folder)
     _finish(start_payload_sentiment(spark, table_topic(folder), lexicon, target, f"{run}/checkpoint", BOUNDED))
     return jdbc.read(spark, target)
@@ -284,8 +289,8 @@ def enrich_posts(
     ``resume_group`` the stream starts from that consumer group's committed
     offsets.
     """
-    run = work_dir(spark, "enrich")
     target = _target(spark, "ENRICHED_POSTS", url)
+    run = resumable_dir(spark, "enrich", folder, target.url)
     quarantine = target.with_table("QUARANTINE")
     lexicon = load_lexicon(spark, folder)
     positions = None
@@ -307,8 +312,8 @@ def enrich_posts(
 
 def post_summary(spark: SparkSession, folder: str, url: str | None = None, zone: str = "UTC") -> DataFrame:
     """Time of day, sentiment and location of every accepted post, delivered to SQL."""
-    run = work_dir(spark, "post-summary")
     target = _target(spark, "POST_SUMMARY", url)
+    run = resumable_dir(spark, "post-summary", folder, target.url)
     quarantine = target.with_table("QUARANTINE")
     lexicon = load_lexicon(spark, folder)
     q = start_validated(
@@ -344,8 +349,8 @@ def start_delivery(
 
 def stream_to_jdbc(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
     """Deliver the topic to a SQL table exactly once; the delivered rows."""
-    run = work_dir(spark, "stream-to-jdbc")
     target = _target(spark, "TOPIC_RECORDS", url)
+    run = resumable_dir(spark, "stream-to-jdbc", folder, target.url)
     _finish(start_delivery(spark, table_topic(folder), target, f"{run}/checkpoint", BOUNDED))
     return jdbc.read(spark, target, partition_column="offset").select(*RECORD_KEY, "value")
 
@@ -384,10 +389,12 @@ class _UpsertLatest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = self.rows(batch)
+        key = jdbc.stream_key(spark, self.key)
         ledger = jdbc.ExactlyOnceDelivery(self.target, self.key)
         ledger.ensure_tables(spark, rows)
         with jdbc.Connection(spark, self.target) as c:
-            if c.ledger_has(self.key, batch_id):
+            if c.ledger_has(key, batch_id):
+                jdbc.run_only(batch)
                 return
         rows.write.mode("overwrite").jdbc(self.stage.url, self.stage.table, properties=self.stage.props())
         t, s = self.target.table, self.stage.table
@@ -405,7 +412,7 @@ class _UpsertLatest:
                     f'WHERE NOT EXISTS (SELECT 1 FROM {t} t WHERE t."id" = s."id")'
                 )
                 c.execute(
-                    f"INSERT INTO {jdbc.LEDGER_TABLE} (query_key, batch_id) VALUES ('{self.key}', {int(batch_id)})"
+                    f"INSERT INTO {jdbc.LEDGER_TABLE} (query_key, batch_id) VALUES ('{key}', {int(batch_id)})"
                 )
                 c.conn.commit()
             except Exception:
@@ -425,8 +432,8 @@ def start_upsert(
 
 def upsert_enriched_posts(spark: SparkSession, folder: str, url: str | None = None, zone: str = "UTC") -> DataFrame:
     """One enriched row per post id, replaced whenever a later record of the post arrives."""
-    run = work_dir(spark, "upsert")
     target = _target(spark, "LATEST_ENRICHED_POSTS", url)
+    run = resumable_dir(spark, "upsert", folder, target.url)
     _finish(start_upsert(spark, table_topic(folder), load_lexicon(spark, folder), target, f"{run}/checkpoint", zone, BOUNDED))
     return jdbc.read(spark, target, partition_column="id").select("id", *ENRICHED_COLUMNS)
 

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions import sentiment as S
+from ..functions.times import millis_to_timestamp
 from ..operators.records import parse_records
 from ..operators.scoring import with_sentiment
 from ..plans.posts import load_lexicon
@@ -44,7 +45,7 @@ def post_stream(spark: SparkSession, source: TopicSource, lateness: str = LATENE
     the record key is bounded by the same watermark as the windows.
     """
     posts = parse_records(read_topic_stream(spark, source), keep=RECORD_KEY + ["timestamp"])
-    timed = posts.withColumn("created_ts", F.timestamp_millis("createdAt")).withWatermark("created_ts", lateness)
+    timed = posts.withColumn("created_ts", millis_to_timestamp("createdAt")).withWatermark("created_ts", lateness)
     if isinstance(source, KafkaTopics):
         return timed
     return timed.dropDuplicatesWithinWatermark(RECORD_KEY)
