@@ -111,7 +111,9 @@ def language_of(spark: SparkSession, text: Column, model: tuple[list[str], np.nd
     shared = spark.sparkContext.broadcast(model)
 
     def run(texts: pd.Series) -> pd.DataFrame:
-        return score(pa.array(texts, pa.string(), from_pandas=True), *shared.value)
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
+        parts = [score(part.column("text"), *shared.value) for part in text_slices([batch])]
+        return pd.concat(parts, ignore_index=True) if parts else score(batch.column("text"), *shared.value)
 
     return F.pandas_udf(run, "lang_pred string, score double")(text)
 

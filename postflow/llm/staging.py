@@ -33,7 +33,7 @@ def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], limit: int = 3_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of one slice hold about ``limit`` bytes.
 
     A text longer than the limit comes alone; none is cut.

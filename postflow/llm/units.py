@@ -17,12 +17,12 @@ import pyarrow.compute as pc
 
 from postflow.llm.staging import ragged_index
 
-#: A space after another white-space character: no cut there.
-SPACE_RUN = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}] "
+#: A space after another white-space character, or at the start: no cut there.
+SPACE_RUN = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}] |^ "
 CUT = re.compile(r"(?<=\S)(?= )")
 
 #: Beyond this many parts the cache keeps those that came in several batches, and never longer ones.
-CACHED_PARTS = 500_000
+CACHED_PARTS = 300_000
 CACHED_CHARS = 64
 
 

@@ -114,7 +114,8 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
 
     ``status`` says of the second replica that the record at this place is
     ``changed``, ``missing`` or ``extra``.  Equal or empty archives give no
-    rows.  A place that is listed twice, as no archive has it, is compared with
+    rows.  Records are told apart by their place, so one that changed its length
+    moves those after it in its file.  A place that is listed twice, as no archive has it, is compared with
     each copy.
     """
     one, two = (hash_tree(staged(r.select("file", "offset", "length", "record_id", "digest"), "archive-audit")) for r in (first, second))
