@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schema import POST_SCHEMA
+from .topic import table_files
 
 
 def read_post_feed_stream(
@@ -20,10 +21,12 @@ def read_post_feed_stream(
     have other types fails the query instead of widening the table; JSON
     files are read in ``FAILFAST`` mode for the same reason.
     """
+    folder, glob = table_files(spark, folder, glob)
     reader = (
         spark.readStream.schema(POST_SCHEMA)
+        .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", str(files_per_trigger))
     )
     if file_format == "json":
-        return reader.option("mode", "FAILFAST").json(f"{folder}/{glob}")
-    return reader.format(file_format).load(f"{folder}/{glob}")
+        return reader.option("mode", "FAILFAST").json(folder)
+    return reader.format(file_format).load(folder)

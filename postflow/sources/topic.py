@@ -119,15 +119,23 @@ def read_topic(spark: SparkSession, src: TopicSource) -> DataFrame:
     return _keep_topics(df, src.topics)
 
 
+def table_files(spark: SparkSession, folder: str, glob: str) -> tuple[str, str]:
+    """Folder and file pattern of a stream: a table may be one file of ``folder`` or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{glob}")
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    whole = not set("*?[{") & set(glob) and store.exists(path) and store.getFileStatus(path).isDirectory()
+    return (f"{folder}/{glob}", "*") if whole else (folder, glob)
+
+
 def read_topic_stream(spark: SparkSession, src: TopicSource) -> DataFrame:
     """The source as a stream, from its earliest offset on a fresh checkpoint."""
     if isinstance(src, KafkaTopics):
         return _kafka_reader(spark.readStream, src).load().select(*RECORD_SCHEMA.fieldNames())
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    folder, glob = table_files(spark, src.folder, src.glob)
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", glob)
     if src.files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(src.files_per_trigger))
-    # As part of the path, the pattern matches a table written as one file or as a folder of part files.
-    return _keep_topics(reader.parquet(f"{src.folder}/{src.glob}"), src.topics)
+    return _keep_topics(reader.parquet(folder), src.topics)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
