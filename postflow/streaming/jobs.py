@@ -51,7 +51,9 @@ def dedupe_record_stream(records: DataFrame, delay: str = RECORD_DEDUP_DELAY) ->
     Files are read in the order in which they were written, so no record is
     too late for the watermark, however old the record itself is.
     """
-    landed = records.select("*", F.col("_metadata.file_modification_time").alias("_landed"))
+    # A file may carry no real time; a stream's watermark begins at 1970 and drops what isn't after it.
+    written = F.greatest(F.col("_metadata.file_modification_time"), F.timestamp_seconds(F.lit(86400)))
+    landed = records.select("*", written.alias("_landed"))
     return landed.withWatermark("_landed", delay).dropDuplicatesWithinWatermark(RECORD_KEY).drop("_landed")
 
 
