@@ -25,6 +25,10 @@ CUT = re.compile(r"(?<=\S)(?= )")
 CACHED_PARTS = 300_000
 CACHED_CHARS = 64
 
+#: New parts encoded in one call, and the marks that may keep them apart.
+JOINED_PARTS = 50
+MARKS = (" ~", " ^", " |", " `")
+
 
 class PartEncoder:
     """Encodes texts part by part; subclasses say how a list of parts is encoded.
@@ -39,6 +43,12 @@ class PartEncoder:
     def encode_parts(self, parts: list[str], first: list[bool]) -> list[list[int]]:
         raise NotImplementedError
 
+    def flat_ids(self, parts: list[str], first: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts in a row, and how many each part has."""
+        found = self.encode_parts(parts, first)
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
+
     def _clear(self) -> None:
         self.slots: dict[object, int] = {}
         self.starts = np.zeros(0, np.int64)
@@ -52,9 +62,7 @@ class PartEncoder:
         new = [k for k in keys if k not in slots]
         if new:
             first = [isinstance(k, tuple) for k in new]
-            found = self.encode_parts([k[0] if f else " " + k for k, f in zip(new, first, strict=True)], first)
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+            flat, lengths = self.flat_ids([k[0] if f else " " + k for k, f in zip(new, first, strict=True)], first)
             slots.update(zip(new, range(len(self.starts), len(self.starts) + len(new)), strict=True))
             self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
@@ -82,9 +90,9 @@ class PartEncoder:
         """``parts``: those of all texts in order, without the space they begin with."""
         coded = pc.dictionary_encode(parts)
         index = np.asarray(coded.indices, dtype=np.int64)
-        slots = self._find(coded.dictionary.to_pylist())[index]
+        slots = self._find(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[index]
         begins = np.cumsum(counts) - counts
-        heads = parts.take(pa.array(begins)).to_pylist()
+        heads = parts.take(pa.array(begins)).to_numpy(zero_copy_only=False).tolist()
         distinct = list(dict.fromkeys(heads))
         place = dict(zip(distinct, self._find([(h,) for h in distinct]), strict=True))
         slots[begins] = [place[h] for h in heads]
@@ -126,10 +134,31 @@ class TokenizerEncoder(PartEncoder):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        alone = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in MARKS}
+        self.mark, self.mark_id = next(((m, ids[0]) for m, ids in alone.items() if len(ids) == 1), (None, None))
 
     def encode_parts(self, parts: list[str], first: list[bool]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
+    def flat_ids(self, parts: list[str], first: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+        """Parts are encoded many at a time, a mark of a single id after each; one by one where a part has that id too."""
+        if self.mark is None or any(first) or any(p[-1:].isspace() for p in parts):
+            return super().flat_ids(parts, first)
+        groups = [parts[i : i + JOINED_PARTS] for i in range(0, len(parts), JOINED_PARTS)]
+        joined = self.tokenizer.encode_batch_fast([self.mark.join(g) + self.mark for g in groups], add_special_tokens=False)
+        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for group, found in zip(groups, joined, strict=True):
+            flat = np.array(found.ids, np.uint32)
+            marks = np.flatnonzero(flat == self.mark_id)
+            if len(marks) == len(group):
+                ids.append(np.delete(flat, marks))
+                lengths.append(np.diff(marks, prepend=-1) - 1)
+            else:
+                flat, counts = super().flat_ids(group, [False] * len(group))
+                ids.append(flat)
+                lengths.append(counts)
+        return np.concatenate(ids), np.concatenate(lengths)
+
 
 _ENCODERS: dict[tuple[type, str], PartEncoder] = {}
 
