@@ -98,6 +98,12 @@ def is_object_at(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "struct<>").isNotNull()
 
 
+def hashtag_texts(v: Column, path: str) -> Column:
+    """The hashtags at ``path`` in payload order; a text that is not a string reads as NULL."""
+    tags = F.try_variant_get(v, path, "array<struct<text:variant>>")
+    return F.transform(tags, lambda tag: F.when(tag.isNotNull(), F.struct(typed_field(tag["text"], "$", "string").alias("text"))))
+
+
 def post_struct(v: Column, validated: bool = False) -> Column:
     """The post-schema fields of a parsed payload as one struct.
 
@@ -123,9 +129,7 @@ def post_struct(v: Column, validated: bool = False) -> Column:
         typed_field(v, "$.source", "string").alias("source"),
         typed_field(v, "$.retweetCount", "int").alias("retweetCount"),
         user.alias("user"),
-        F.try_variant_get(v, "$.hashtagEntities", "array<struct<text:string>>").alias(
-            "hashtagEntities"
-        ),
+        hashtag_texts(v, "$.hashtagEntities").alias("hashtagEntities"),
     )
 
 

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import has_word, matches_phrase, mentions_word
-from .scoring import fits
+from ..functions.text import matches_phrase, mentions_word
 
 # Largest number of tracked phrases compiled into one matching expression.
 MAX_INLINE_TERMS = 5_000
 
-# Term words up to this many rows are broadcast to the word join.
-BROADCAST_WORDS = 2_000_000
-
 
 def keep_mentions(df: DataFrame, keyword: str, text: str = "text") -> DataFrame:
     """Rows whose text holds ``keyword`` as a whole word, ignoring case."""
@@ -34,11 +30,11 @@ def active_phrases(terms: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> list[
 
 
 def match_terms(df: DataFrame, terms: DataFrame, text: str = "text", keep: list[str] | None = None, max_inline: int = MAX_INLINE_TERMS) -> DataFrame:
-    """``term_matches`` for a bounded term table, ``term_matches_by_join`` beyond it."""
+    """One row per distinct (``keep``, matching term_id), by the method that suits the number of terms."""
     phrases = active_phrases(terms, max_inline)
     if phrases is None:
         return term_matches_by_join(df, terms, text, keep)
-    return term_matches(df, phrases, text, keep)
+    return term_matches(df, phrases, text, keep).distinct()
 
 
 def term_matches(df: DataFrame, phrases: list[tuple[int, str]], text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -59,47 +55,48 @@ def term_matches(df: DataFrame, phrases: list[tuple[int, str]], text: str = "tex
     return exploded.where(F.col("term_id").isNotNull())
 
 
-# A word made only of letters, digits and underscores matches exactly when it
-# is one of the maximal runs of such characters in the text.
-PLAIN_WORD = r"^[\p{L}\p{N}_]+$"
-WORD_RUNS = r"[^\p{L}\p{N}_]+"
+# Runs of letters, digits and underscores; a text that holds a word holds every run of it as a whole run.
+BETWEEN_RUNS = r"[^\p{L}\p{N}_]+"
+RUNS_AND_SPACES = r"[\p{L}\p{N}_ ]+"
+EDGE_SPACE = r"^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$"
 
 
-def _phrase_words(terms: DataFrame) -> DataFrame:
-    """One row per (term_id, alternative, word) of the active phrases, with the alternative's size."""
-    alts = terms.where(F.col("active")).select(
-        "term_id", F.posexplode(F.split(F.coalesce("phrase", F.lit("")), ",")).alias("alt", "text")
-    )
-    words = alts.select(
-        "term_id", "alt", F.array_distinct(F.array_remove(F.split(F.lower(F.trim("text")), " "), "")).alias("words")
-    ).where(F.size("words") > 0)
-    return words.select("term_id", "alt", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+def _keys(lowered: Column) -> Column:
+    """The distinct runs of a text and, each by itself, its other characters but spaces."""
+    signs = F.split(F.regexp_replace(lowered, RUNS_AND_SPACES, ""), "")
+    return F.array_remove(F.array_distinct(F.concat(F.split(lowered, BETWEEN_RUNS), signs)), "")
+
+
+def _alternatives(terms: DataFrame) -> DataFrame:
+    """The distinct words of every alternative of the active phrases."""
+    alts = terms.where(F.col("active")).select("term_id", F.explode(F.split("phrase", ",")).alias("alt"))
+    words = F.array_distinct(F.array_remove(F.split(F.lower(F.regexp_replace("alt", EDGE_SPACE, "")), " "), ""))
+    return alts.select("term_id", words.alias("words")).where(F.size("words") > 0)
+
+
+def _holds(lowered: Column, keys: Column, word: Column) -> Column:
+    """``has_word`` for a word that comes from a column; being in lower case, it can't end the quotation."""
+    alone = F.concat(F.lit(r"(?<![\p{L}\p{N}_])\Q"), word, F.lit(r"\E(?![\p{L}\p{N}_])"))
+    signs = F.contains(lowered, word) & F.regexp_like(lowered, alone)
+    return F.when(word.rlike(BETWEEN_RUNS), signs).otherwise(F.array_contains(keys, word))
 
 
 def term_matches_by_join(df: DataFrame, terms: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Match rows against a term table of any size by joining words.
-
-    Words made of letters, digits and underscores are matched by an
-    equi-join with the word runs of each text.  Words holding other
-    characters (``c++``, ``q&a``) need a regex; there are few of them, so they
-    are compiled after a size check.  An alternative matches a row when all
-    its distinct words do; the counting is a group-by on (row, text, term,
-    alternative), combined map-side.
+    """Match rows against a term table of any size; one row per distinct (``keep``, term_id).
+
+    Every alternative is looked up by the one of its runs or signs that the
+    fewest texts hold, so a phrase meets only texts that have its rarest word.
+    The other words are then checked in place.
     """
     keep = keep or ["id"]
-    words = _phrase_words(terms)
-    odd = [r["word"] for r in words.where(~F.col("word").rlike(PLAIN_WORD)).select("word").distinct().limit(MAX_INLINE_TERMS + 1).collect()]
-    if len(odd) > MAX_INLINE_TERMS:
-        raise ValueError("too many tracked words with punctuation to compile")
-    rows = df.where(F.col(text).isNotNull()).select(*keep, F.lower(F.col(text)).alias("_lower_text")).distinct()
-    runs = rows.select(*keep, "_lower_text", F.explode(F.array_distinct(F.split("_lower_text", WORD_RUNS))).alias("word"))
-    found = runs
-    if odd:
-        t = F.col("_lower_text")
-        cands = F.array(*[F.when(has_word(t, w), F.lit(w)) for w in odd])
-        special = rows.select(*keep, "_lower_text", F.explode(cands).alias("word")).where(F.col("word").isNotNull())
-        found = runs.unionByName(special)
-    table = F.broadcast(words) if fits(words, BROADCAST_WORDS) else words
-    hits = found.join(table, "word")
-    per_alt = hits.groupBy(*keep, "_lower_text", "term_id", "alt", "n_words").agg(F.count(F.lit(1)).alias("_hit"))
-    return per_alt.where(F.col("_hit") == F.col("n_words")).select(*keep, "term_id").distinct()
+    lowered = df.where(F.col(text).isNotNull()).select(*keep, F.lower(F.col(text)).alias("_lower_text")).distinct()
+    texts = lowered.withColumn("_keys", _keys(F.col("_lower_text")))
+    alts = _alternatives(terms).groupBy("words").agg(F.collect_set("term_id").alias("_terms"))
+    keyed = alts.select("words", "_terms", F.explode(_keys(F.array_join("words", " "))).alias("_key"))
+    held = texts.select(F.explode("_keys").alias("_key")).groupBy("_key").agg(F.count(F.lit(1)).alias("_texts"))
+    rarest = keyed.join(held, "_key").groupBy("words").agg(
+        F.min(F.struct("_texts", "_key"))["_key"].alias("_key"), F.first("_terms").alias("_terms")
+    )
+    met = texts.select("*", F.explode("_keys").alias("_key")).join(rarest, "_key")
+    hits = met.where(F.forall("words", lambda word: _holds(F.col("_lower_text"), F.col("_keys"), word)))
+    return hits.select(*keep, F.explode("_terms").alias("term_id")).distinct()

@@ -18,7 +18,7 @@ from ..functions import sentiment as S
 from ..functions.payload import post_to_json
 from ..functions.text import at_line, client_name, tokenize
 from ..functions.times import millis_to_timestamp, time_of_day as tod, utc_datetime, utc_day
-from ..operators.keywords import keep_mentions, match_terms
+from ..operators.keywords import keep_mentions, match_terms, term_matches_by_join
 from ..operators.sampling import sample_by_id
 from ..operators.scoring import score_by_join, with_score, with_sentiment
 from ..operators.sequence import with_sequence
@@ -273,6 +273,11 @@ def track_term_matches(spark: SparkSession, folder: str) -> DataFrame:
     return match_terms(p, tables.track_terms(spark, folder)).distinct()
 
 
+def keyword_track_large_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """``track_term_matches`` for the tracked phrases of many customers, tens of thousands at once."""
+    return term_matches_by_join(tables.posts(spark, folder), tables.read_table(spark, folder, "track_terms_large"))
+
+
 def keyword_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct matching posts per active tracked phrase and UTC day."""
     p = tables.posts(spark, folder).where(F.col("createdAt").isNotNull())
@@ -426,7 +431,7 @@ def keyword_sentiment_daily(spark: SparkSession, folder: str) -> DataFrame:
     time or text are left out.
     """
     p = tables.posts(spark, folder).where(F.col("createdAt").isNotNull()).select("id", "createdAt", "text").distinct()
-    hits = match_terms(p.withColumn("day", utc_day("createdAt")), tables.track_terms(spark, folder), keep=["id", "day", "text"])
+    hits = match_terms(p.withColumn("day", utc_day("createdAt")), tables.track_terms(spark, folder), keep=["id", "createdAt", "day", "text"])
     scored = with_sentiment(hits, "text", load_lexicon(spark, folder))
     return scored.groupBy("term_id", "day").agg(
         F.count(F.lit(1)).alias("posts"),

@@ -100,6 +100,7 @@ TABLE_SCHEMAS = {
     "topic_records": RECORD_SCHEMA,
     "word_lists": WORD_LIST_SCHEMA,
     "track_terms": TRACK_TERM_SCHEMA,
+    "track_terms_large": TRACK_TERM_SCHEMA,
     "committed_offsets": COMMIT_SCHEMA,
     "api_payloads": SERVICE_MESSAGE_SCHEMA,
 }
