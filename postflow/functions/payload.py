@@ -29,6 +29,19 @@ _STRING = "STRING"
 _NULL = "VOID"
 
 
+def parse_with_end(text: Column | str) -> Column:
+    """JSON text parsed as the first item of an array that has an end mark after it."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(',"end"]')))
+
+
+def value_before_end(pair: Column | str) -> Column:
+    """The value of ``parse_with_end``; NULL when the text is not one JSON value."""
+    p = as_column(pair)
+    whole = F.try_variant_get(p, "$[1]", "string").eqNullSafe("end") & F.variant_get(p, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(p, "$[0]", "variant"))
+
+
 def parse_json(text: Column | str) -> Column:
     """Parse JSON text into a VARIANT; NULL when it is not one valid JSON value.
 
@@ -36,10 +49,7 @@ def parse_json(text: Column | str) -> Column:
     items, the text must end where its value ends.  Of a repeated key the last
     value counts.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    pair = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(',"end"]')))
-    whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe("end") & F.variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
+    return value_before_end(parse_with_end(text))
 
 
 def variant_type(v: Column, path: str) -> Column:

@@ -41,7 +41,9 @@ def validate_records(records: DataFrame) -> DataFrame:
 
     ``reason`` is NULL for an accepted record.
     """
-    out = decode_records(records).withColumn("_doc", P.parse_json("value_text"))
+    # The parse has a projection of its own, so that it runs once though its result is read several times.
+    parsed = decode_records(records).withColumn("_pair", P.parse_with_end("value_text"))
+    out = parsed.withColumn("_doc", P.value_before_end("_pair")).drop("_pair")
     typed = out.withColumns(
         {
             "_created_type": P.variant_type(F.col("_doc"), "$.createdAt"),
