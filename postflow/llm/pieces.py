@@ -134,41 +134,49 @@ class PieceEncoder(PartEncoder):
         return pa.array([data[a + 1 : b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
 
 
+ENCODED = "doc_id long, piece_ids array<int>, n_pieces long"
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    pieces = encoder(PieceEncoder, model)
+    for batch in text_slices(batches):
+        ids, lengths = pieces.encode(batch.column("text"))
+        ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.astype(np.int32)))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(lengths)], ["doc_id", "piece_ids", "n_pieces"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    pieces = encoder(PieceEncoder, model)
+    for batch in batches:
+        lists = batch.column("piece_ids")
+        lengths = np.asarray(pa.compute.list_value_length(lists).fill_null(0), dtype=np.int64)
+        text = pieces.decode(np.asarray(lists.flatten(), dtype=np.int64), lengths)
+        kept = [c for c in batch.schema.names if c != "text"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), text], [*kept, "text"])
+
+
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id``, ``piece_ids`` and their number for every document.
 
     NULL and empty texts have no pieces.  Repeated rows each give a row, and
     other columns of ``docs`` are not read.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = encoder(PieceEncoder, model)
-        for batch in text_slices(batches):
-            ids, lengths = pieces.encode(batch.column("text"))
-            ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(lengths)], ["doc_id", "piece_ids", "n_pieces"])
-
-    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, piece_ids array<int>, n_pieces long")
+    return map_batches(docs.select("doc_id", "text"), lambda batches: _encoded(batches, model), ENCODED)
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` with the text that its ``piece_ids`` spell; NULL ids spell an empty text."""
+    schema = encoded.select(*(c for c in encoded.columns if c != "text")).schema.add("text", "string")
+    return map_batches(encoded, lambda batches: _decoded(batches, model), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = encoder(PieceEncoder, model)
-        for batch in batches:
-            lists = batch.column("piece_ids")
-            lengths = np.asarray(pa.compute.list_value_length(lists).fill_null(0), dtype=np.int64)
-            text = pieces.decode(np.asarray(lists.flatten(), dtype=np.int64), lengths)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), text], [*kept, "text"])
 
-    kept = [c for c in encoded.columns if c != "text"]
-    schema = encoded.select(*kept).schema.add("text", "string")
-    return map_batches(encoded, run, schema)
+def encode_and_spell(docs: DataFrame, model: str) -> DataFrame:
+    """``encode_pieces`` and ``decode_pieces`` in one Python worker, so that its tables are in memory once."""
+    return map_batches(docs.select("doc_id", "text"), lambda batches: _decoded(_encoded(batches, model), model), f"{ENCODED}, text string")
 
 
 def document_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Every document as pieces, and the text that they spell again."""
     model = model or tokenizer_file("piece_bpe_32k.model")
-    return decode_pieces(encode_pieces(read_table(spark, folder, "documents"), model), model)
+    return encode_and_spell(read_table(spark, folder, "documents"), model)

@@ -79,6 +79,7 @@ def test_pieces_spell_the_text_again(spark, docs, none):
     want = sorted((r.doc_id or -1, r.text or "") for r in docs.collect())
     got = pieces.decode_pieces(pieces.encode_pieces(docs, model), model).collect()
     assert sorted((r.doc_id or -1, r.text) for r in got) == want
+    assert sorted(map(str, pieces.encode_and_spell(docs, model).collect())) == sorted(map(str, got))
     assert pieces.encode_pieces(none, model).count() == 0
 
 
