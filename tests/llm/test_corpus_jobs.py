@@ -229,6 +229,17 @@ def test_near_copies_are_classed(spark, docs, none):
     assert near.near_copies(none).count() == 0
 
 
+def test_near_copies_behind_an_unlike_head(spark):
+    """Many pairs of near copies fill one template, so that texts of other pairs come first in most bands."""
+    template, pick, rows = prose(70, 350).split(), random.Random(71), []
+    for i in range(150):
+        own = template + prose(100 + i, 50).split()
+        at = set(pick.sample(range(10, 340, 6), 6))
+        rows += [(i, " ".join(own)), (1000 + i, " ".join(f"changed{i}" if k in at else w for k, w in enumerate(own)))]
+    got = {r.doc_id: r.class_id for r in near.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i % 1000 for i in got}
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, 105), (105, 103), (7, 7)]
     got = {r.id: r.component for r in graph.components(spark.createDataFrame(edges, "a long, b long")).collect()}
