@@ -28,12 +28,14 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 WORD = r"\p{Lu}\p{Ll}{1,30}"
 TITLE = rf"(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? "
 GIVEN = rf"(?:{'|'.join(FEMALE_NAMES + MALE_NAMES)})"
+#: Digits as cards show them, where a space ends the number; three more digits can belong to it or be its security code.
+CARD = r"(?:\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3})?|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\d)"
 PATTERNS = (
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9-])",
     r"(?<![0-9A-Za-z])(?=[0-9]{0,63}[A-Fa-f])(?=[A-Fa-f]{0,63}[0-9])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])",
     rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)",
     r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
+    rf"(?<!\d)(?:{CARD}|\d(?:(?![ -]{CARD})[ -]?\d){{12,18}}(?!\d))",
     rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{TITLE}{WORD}(?: {WORD})?|{GIVEN} {WORD})(?!\p{{L}})",
 )
 ENTITY = "|".join(PATTERNS)
@@ -54,6 +56,14 @@ def _check_sum(digits: Column, first: int) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, x: a + F.coalesce(x, F.lit(0)))
 
 
+def _card(mention: Column) -> Column:
+    """The digits of a card number, less a security code after it; NULL for other digits."""
+    digits = _digits(mention)
+    short = F.substring(digits, 1, 16)
+    coded = mention.rlike(r"[ -]\d{3}$") & (F.length(digits) == 19)
+    return F.when(_check_sum(digits, 1) % 10 == 0, digits).when(coded & (_check_sum(short, 1) % 10 == 0), short)
+
+
 def kind_of(mention: Column) -> Column:
     """The kind of a match of ``ENTITY``; NULL for digits that are no card number."""
     return (
@@ -63,7 +73,7 @@ def kind_of(mention: Column) -> Column:
         .when(mention.rlike(r"^\p{Lu}"), "name")
         .when(F.length(_digits(mention)) < 13, "phone")
         .when(mention.rlike(r"[+(]"), "phone")
-        .when(_check_sum(_digits(mention), 1) % 10 == 0, "card")
+        .when(_card(mention).isNotNull(), "card")
     )
 
 
@@ -83,10 +93,13 @@ def entities(mention: Column) -> Column:
     """The entities of a mention, as ``kind`` + separator + ``key``: two for a full name, none for other digits."""
     title, given, family = _names(mention)
     key = lambda kind, value: F.concat_ws(SEPARATOR, kind if isinstance(kind, Column) else F.lit(kind), value)
-    kind = kind_of(mention)
     names = F.array(key("family", F.lower(family)), F.when(given != "", key(_gender(title, given), F.lower(given))))
-    plain = F.when(kind == "phone", F.right(_digits(mention), F.lit(10))).when(kind == "card", _digits(mention)).otherwise(F.lower(mention))
-    return F.array_compact(F.when(kind == "name", names).when(kind.isNotNull(), F.array(key(kind, plain))).otherwise(F.array().cast("array<string>")))
+
+    def found(kind: Column) -> Column:
+        plain = F.when(kind == "phone", F.right(_digits(mention), F.lit(10))).when(kind == "card", _card(mention)).otherwise(F.lower(mention))
+        return F.array_compact(F.when(kind == "name", names).when(kind.isNotNull(), F.array(key(kind, plain))).otherwise(F.array().cast("array<string>")))
+
+    return bind(kind_of(mention), found)
 
 
 def surrogate(entity: Column, attempt: Column, secret: str) -> Column:
@@ -115,18 +128,23 @@ def surrogate(entity: Column, attempt: Column, secret: str) -> Column:
 def _written(mention: Column, of: Callable[[Column], Column]) -> Column:
     """A mention with its entities' surrogates in its own notation; ``of`` gives an entity's surrogate."""
     title, given, family = _names(mention)
-    kind, found = kind_of(mention), entities(mention)
     digits = _digits(mention)
 
-    def filled(new: Column) -> Column:
-        number = F.concat(F.substring(digits, F.lit(1), F.length(digits) - F.length(new)), new)
+    def filled(kind: Column, new: Column) -> Column:
+        rest = F.length(digits) - F.length(new)
+        number = F.when(kind == "card", F.concat(new, F.right(digits, rest))).otherwise(F.concat(F.substring(digits, F.lit(1), rest), new))
         place = lambda i: F.length(_digits(F.substring(mention, F.lit(1), i + 1)))
-        return F.array_join(F.transform(F.split(mention, ""), lambda c, i: F.when(c.rlike(r"^\d$"), F.substring(number, place(i), F.lit(1))).otherwise(c)), "")
+        write = lambda number: F.array_join(F.transform(F.split(mention, ""), lambda c, i: F.when(c.rlike(r"^\d$"), F.substring(number, place(i), F.lit(1))).otherwise(c)), "")
+        return bind(number, write)
+
+    def written(found: Column) -> Column:
+        kind = F.substring_index(F.get(found, F.lit(0)), SEPARATOR, 1)
+        cased = lambda new: F.when((mention == F.upper(mention)) & (mention != F.lower(mention)), F.upper(new)).otherwise(new)
+        name = lambda new: F.concat(title, F.when(given != "", F.concat(F.initcap(of(F.get(found, F.lit(1)))), F.lit(" "))).otherwise(""), F.initcap(new))
+        one = lambda new: F.when(kind == "family", name(new)).when(kind.isin("phone", "card"), filled(kind, new)).otherwise(cased(new))
+        return F.when(F.size(found) == 0, mention).otherwise(bind(of(F.get(found, F.lit(0))), one))
 
-    cased = lambda new: F.when((mention == F.upper(mention)) & (mention != F.lower(mention)), F.upper(new)).otherwise(new)
-    name = F.concat(title, F.when(given != "", F.concat(F.initcap(of(F.get(found, F.lit(1)))), F.lit(" "))).otherwise(""), F.initcap(of(F.get(found, F.lit(0)))))
-    one = of(F.get(found, F.lit(0)))
-    return F.when(kind.isNull(), mention).when(kind == "name", name).when(kind.isin("phone", "card"), bind(one, filled)).otherwise(cased(one))
+    return bind(entities(mention), written)
 
 
 def replaced(text: Column, attempts: Column, secret: str) -> Column:

@@ -194,6 +194,15 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert re.fullmatch(r"\d+\.\d+\.\d+\.\d+\.", new[3]) and new[4:] == ["clean", "", None]
 
 
+def test_cards_beside_other_numbers(spark):
+    # Well-known test numbers of card networks, not real cards.
+    texts = ["4111111111111111 12/27", "4111 1111 1111 1111 123", "7 4111111111111111", "3782 822463 10005 1234", "41111111 11111111"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in privacy.hide_personal_data(rows, "k").orderBy("doc_id").collect()]
+    assert not any(re.search("4111111111111111|378282246310005", re.sub(r"\D", "", t)) for t in got)
+    assert got[0].endswith(" 12/27") and got[1].endswith(" 123") and got[2].startswith("7 ") and got[3].endswith(" 1234")
+
+
 def test_no_two_entities_share_a_surrogate(spark, monkeypatch):
     tight = lambda entity, attempt, secret: F.pmod(F.xxhash64(entity, attempt), F.lit(40)).cast("string")
     monkeypatch.setattr(privacy, "surrogate", tight)
