@@ -269,6 +269,13 @@ def test_shared_passages(spark, docs, none):
     assert passages.shared_passages(none).count() == 0
 
 
+def test_passages_around_other_text(spark):
+    head, foot = prose(80, 60), prose(81, 60)
+    rows = [(i, f"{head} {prose(82 + i, 100)} {foot}") for i in range(2)]
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.begin, r.n_words, r.other_begin) for r in got) == [(1, 0, 60, 0), (1, 160, 60, 160)]
+
+
 def test_archive_audit_finds_damage(spark, tmp_path):
     pages = spark.createDataFrame([(i, f"http://h/{i}", f"<p>{prose(i, 50)}</p>") for i in range(60)] + [(None, None, None)], "page_id long, url string, html string")
     warc.write_archive(pages.coalesce(1), str(tmp_path / "a"))
