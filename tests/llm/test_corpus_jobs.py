@@ -276,6 +276,13 @@ def test_passages_around_other_text(spark):
     assert sorted((r.doc_id, r.begin, r.n_words, r.other_begin) for r in got) == [(1, 0, 60, 0), (1, 160, 60, 160)]
 
 
+def test_a_passage_held_twice(spark):
+    passage = prose(90, 80)
+    rows = [(0, f"{prose(91, 50)} {passage}"), (1, f"{passage} {prose(92, 70)} {passage}")]
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.begin, r.n_words, r.other_begin) for r in got) == [(1, 0, 80, 50), (1, 150, 80, 50)]
+
+
 def test_archive_audit_finds_damage(spark, tmp_path):
     pages = spark.createDataFrame([(i, f"http://h/{i}", f"<p>{prose(i, 50)}</p>") for i in range(60)] + [(None, None, None)], "page_id long, url string, html string")
     warc.write_archive(pages.coalesce(1), str(tmp_path / "a"))
