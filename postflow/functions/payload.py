@@ -76,6 +76,12 @@ def typed_field(v: Column, path: str, spark_type: str) -> Column:
     return F.when(ok, F.try_variant_get(v, path, spark_type))
 
 
+def integer_of(v: Column, path: str) -> Column:
+    """The integer at ``path``, written as a number or as text; NULL for anything else."""
+    text = typed_field(v, path, "string")
+    return F.coalesce(typed_field(v, path, "bigint"), F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint")))
+
+
 def reject_reason(raw: Column | str, text: Column | str, v: Column) -> Column:
     """Why a payload cannot become a post, or NULL when it is accepted.
 

@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import is_local
+from .dialects import Dialect, dialect_of
 
 URL_CONF = "spark.postflow.jdbc.url"
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
@@ -38,12 +39,22 @@ class JdbcTable:
     num_partitions: int = 8
     batch_size: int = 1000
 
+    @property
+    def dialect(self) -> Dialect:
+        return dialect_of(self.url)
+
     def props(self) -> dict[str, str]:
-        p = dict(self.properties)
+        p = self.dialect.properties | self.properties
         if self.url.startswith("jdbc:derby:"):
             p.setdefault("driver", DERBY_DRIVER)
         return p
 
+    def staging(self) -> JdbcTable:
+        """The table that a batch is written to before it is moved here."""
+        quote = self.dialect.quote
+        quoted = self.table.endswith(quote)
+        return self.with_table(f"{self.table[:-1]}_STAGE{quote}" if quoted else f"{self.table}_STAGE")
+
     def with_table(self, table: str) -> JdbcTable:
         return JdbcTable(self.url, table, self.properties, self.num_partitions, self.batch_size)
 
@@ -64,6 +75,8 @@ def append(df: DataFrame, target: JdbcTable) -> None:
 
     Rows already in the table stay as they are; nothing is updated or deleted.
     """
+    with Connection(df.sparkSession, target) as c:
+        c.create_absent(target.table, df)
     (
         df.write.mode("append")
         .option("batchsize", str(target.batch_size))
@@ -72,6 +85,12 @@ def append(df: DataFrame, target: JdbcTable) -> None:
     )
 
 
+def overwrite(df: DataFrame, target: JdbcTable) -> None:
+    """Replace the table's rows, over a bounded number of connections."""
+    writer = df.write.mode("overwrite").option("truncate", "true").option("batchsize", str(target.batch_size))
+    writer.option("numPartitions", str(target.num_partitions)).jdbc(target.url, target.table, properties=target.props())
+
+
 def read(spark: SparkSession, target: JdbcTable, partition_column: str | None = None) -> DataFrame:
     """The table's current content.
 
@@ -92,7 +111,7 @@ def read(spark: SparkSession, target: JdbcTable, partition_column: str | None =
     return spark.read.jdbc(
         target.url,
         target.table,
-        column=f'"{partition_column}"',
+        column=partition_column,
         lowerBound=lo,
         upperBound=hi + 1,
         numPartitions=target.num_partitions,
@@ -104,6 +123,7 @@ class Connection:
     """A JDBC connection opened on the Spark driver for DDL and short transactions."""
 
     def __init__(self, spark: SparkSession, target: JdbcTable):
+        self.dialect = target.dialect
         jvm = spark.sparkContext._jvm
         props = target.props()
         driver = props.get("driver")
@@ -121,20 +141,25 @@ class Connection:
         self.conn.close()
 
     def table_exists(self, name: str) -> bool:
-        meta = self.conn.getMetaData()
-        for candidate in {name, name.upper(), name.lower()}:
-            rs = meta.getTables(None, None, candidate, None)
-            try:
-                if rs.next():
+        """Whether the connection's own database has the table, however the database folds the case of names."""
+        plain = name.strip(self.dialect.quote)
+        tables = self.conn.getMetaData().getTables(self.conn.getCatalog() or None, None, "%", None)
+        try:
+            while tables.next():
+                if tables.getString("TABLE_NAME").lower() == plain.lower():
                     return True
-            finally:
-                rs.close()
+        finally:
+            tables.close()
         return False
 
+    def create_absent(self, table: str, like: DataFrame) -> None:
+        if not self.table_exists(table):
+            self.execute(self.dialect.create_table(table, like.schema))
+
     def bounds(self, table: str, column: str) -> tuple[int | None, int | None]:
         st = self.conn.createStatement()
         try:
-            rs = st.executeQuery(f'SELECT MIN("{column}"), MAX("{column}") FROM {table}')
+            rs = st.executeQuery(self.dialect.bounds(table, column))
             try:
                 rs.next()
                 lo, hi = rs.getLong(1), rs.getLong(2)
@@ -152,9 +177,7 @@ class Connection:
             st.close()
 
     def ledger_has(self, query_key: str, batch_id: int) -> bool:
-        st = self.conn.prepareStatement(
-            f"SELECT 1 FROM {LEDGER_TABLE} WHERE query_key = ? AND batch_id = ?"
-        )
+        st = self.conn.prepareStatement(self.dialect.find_batch(LEDGER_TABLE))
         try:
             st.setString(1, query_key)
             st.setLong(2, batch_id)
@@ -166,8 +189,8 @@ class Connection:
         finally:
             st.close()
 
-    def _record(self, query_key: str, batch_id: int) -> None:
-        st = self.conn.prepareStatement(f"INSERT INTO {LEDGER_TABLE} (query_key, batch_id) VALUES (?, ?)")
+    def record(self, query_key: str, batch_id: int) -> None:
+        st = self.conn.prepareStatement(self.dialect.record_batch(LEDGER_TABLE))
         try:
             st.setString(1, query_key)
             st.setLong(2, batch_id)
@@ -175,15 +198,13 @@ class Connection:
         finally:
             st.close()
 
-    def record_only(self, query_key: str, batch_id: int) -> None:
-        self._record(query_key, batch_id)
-
-    def move_and_record(self, stage: str, target: str, columns: list[str], query_key: str, batch_id: int) -> None:
-        cols = ", ".join(f'"{c}"' for c in columns)
+    def run_and_record(self, statements: list[str], query_key: str, batch_id: int) -> None:
+        """Run the statements and note the batch as delivered, in one transaction."""
         self.conn.setAutoCommit(False)
         try:
-            self.execute(f"INSERT INTO {target} ({cols}) SELECT {cols} FROM {stage}")
-            self._record(query_key, batch_id)
+            for statement in statements:
+                self.execute(statement)
+            self.record(query_key, batch_id)
             self.conn.commit()
         except Exception:
             self.conn.rollback()
@@ -218,7 +239,7 @@ class ExactlyOnceDelivery:
     def __init__(self, target: JdbcTable, query_key: str):
         self.target = target
         self.query_key = query_key
-        self.stage = target.with_table(f"{target.table}_STAGE")
+        self.stage = target.staging()
         self._ready = False
 
     def ensure_tables(self, spark: SparkSession, like: DataFrame) -> None:
@@ -226,13 +247,9 @@ class ExactlyOnceDelivery:
             return
         with Connection(spark, self.target) as c:
             if not c.table_exists(LEDGER_TABLE):
-                c.execute(
-                    f"CREATE TABLE {LEDGER_TABLE} (query_key VARCHAR(512) NOT NULL, "
-                    "batch_id BIGINT NOT NULL, PRIMARY KEY (query_key, batch_id))"
-                )
-            exists = c.table_exists(self.target.table)
-        if not exists:
-            append(like.limit(0), self.target)
+                c.execute(c.dialect.create_ledger(LEDGER_TABLE))
+            for table in (self.target.table, self.stage.table):
+                c.create_absent(table, like)
         self._ready = True
 
     def __call__(self, batch: DataFrame, batch_id: int, cached: bool = False) -> None:
@@ -247,18 +264,10 @@ class ExactlyOnceDelivery:
         try:
             empty = rows.isEmpty()
             if not empty:
-                (
-                    rows.write.mode("overwrite")
-                    .option("truncate", "true")
-                    .option("batchsize", str(self.target.batch_size))
-                    .option("numPartitions", str(self.target.num_partitions))
-                    .jdbc(self.stage.url, self.stage.table, properties=self.stage.props())
-                )
+                overwrite(rows, self.stage)
             with Connection(spark, self.target) as c:
-                if empty:
-                    c.record_only(key, batch_id)
-                else:
-                    c.move_and_record(self.stage.table, self.target.table, batch.columns, key, batch_id)
+                moves = [] if empty else [c.dialect.move(self.stage.table, self.target.table, batch.columns)]
+                c.run_and_record(moves, key, batch_id)
         finally:
             if not cached:
                 rows.unpersist()

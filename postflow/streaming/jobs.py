@@ -16,6 +16,8 @@ or a replayed micro-batch never adds a row twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,13 +26,12 @@ from ..functions import sentiment as S
 from ..functions.payload import post_to_json
 from ..functions.text import decode_utf8
 from ..operators.keywords import keep_mentions
-from ..operators.records import latest_per_post, parse_records, posts_from_validated, validate_records
+from ..operators.records import keep_rows, latest_per_post, parse_records, posts_from_validated, validate_records
 from ..operators.scoring import fits, with_sentiment
 from ..operators.sequence import with_sequence
 from ..plans.enrich import enrich, summarize
 from ..plans.posts import DEFAULT_KEYWORD, enrich_landed_posts, load_lexicon
-from ..plans.records import MAX_POSITIONS
-from ..plans.records import quarantine_bad_payloads as rejected_payloads
+from ..plans.records import MAX_POSITIONS, count_rejects
 from ..schema import ENRICHED_COLUMNS, POST_COLUMNS, RECORD_KEY
 from ..session import resumable_dir, work_dir
 from ..sinks import jdbc, live
@@ -41,6 +42,8 @@ from ..sources.topic import KafkaTopics, TopicFolder, TopicSource, read_topic, r
 
 # Copies of a record are landed within this delay of each other, whatever their record times.
 RECORD_DEDUP_DELAY = "7 days"
+# Delivered with each row, so that the table can be read back in ranges.
+READ_BY = ("offset",)
 EVERY_5_SECONDS = {"processingTime": "5 seconds"}
 BOUNDED = {"availableNow": True}
 
@@ -112,12 +115,16 @@ def deliver(
     checkpoint: str,
     query_key: str,
     trigger: dict | None = None,
+    shape: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Deliver a stream to a SQL table exactly once, every trigger."""
-    writer = (
-        stream.writeStream.foreachBatch(jdbc.ExactlyOnceDelivery(target, query_key))
-        .option("checkpointLocation", checkpoint)
-    )
+    """Deliver a stream to a SQL table exactly once, every trigger.
+
+    ``shape`` turns each micro-batch into the rows to deliver.  It may do what
+    a stream can't, such as joining words to a lexicon of any size.
+    """
+    delivery = jdbc.ExactlyOnceDelivery(target, query_key)
+    write = (lambda batch, batch_id: delivery(shape(batch), batch_id)) if shape else delivery
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or EVERY_5_SECONDS)).start()
 
 
@@ -134,9 +141,9 @@ def _target(spark: SparkSession, table: str, url: str | None) -> jdbc.JdbcTable:
 # Archiver -----------------------------------------------------------------
 
 
-def decoded_payloads(records: DataFrame) -> DataFrame:
-    """Payload text of every record."""
-    return records.select(decode_utf8("value").alias("value"))
+def decoded_payloads(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Payload text of every record, after the columns ``keep``."""
+    return records.select(*keep, decode_utf8("value").alias("value"))
 
 
 def start_archive(
@@ -160,7 +167,7 @@ def start_archive(
         trigger or EVERY_5_SECONDS,
     )
     sql_q = deliver(
-        decoded_payloads(record_stream(spark, source)),
+        decoded_payloads(record_stream(spark, source), READ_BY),
         target,
         f"{run}/sql-checkpoint",
         f"archive-{target.table}",
@@ -172,10 +179,10 @@ def start_archive(
 def archive_raw_payloads(spark: SparkSession, folder: str, url: str | None = None, live_name: str = "raw_payloads") -> DataFrame:
     """Archive every topic record's payload text to SQL; the archived rows."""
     target = _target(spark, "RAW_PAYLOADS", url)
-    run = work_dir(spark, "archive")
+    run = resumable_dir(spark, "archive", folder, target.url, live_name)
     for q in start_archive(spark, table_topic(folder), target, live_name, run, BOUNDED):
         _finish(q)
-    return jdbc.read(spark, target)
+    return jdbc.read(spark, target, *READ_BY).select("value")
 
 
 def live_table_sql(spark: SparkSession, folder: str, sql: str | None = None, live_name: str = "raw_payloads") -> DataFrame:
@@ -199,15 +206,15 @@ def live_table_sql(spark: SparkSession, folder: str, sql: str | None = None, liv
 
 def labelled_payloads(records: DataFrame, lexicon: S.Lexicon) -> DataFrame:
     """Each whole payload and its label; JSON syntax and every field count."""
-    payloads = records.select(decode_utf8("value").alias("value"))
-    return with_sentiment(payloads, "value", lexicon, score="_score").select("value", "sentiment")
+    payloads = decoded_payloads(records, READ_BY)
+    return with_sentiment(payloads, "value", lexicon, score="_score").select(*READ_BY, "value", "sentiment")
 
 
 def start_payload_sentiment(
     spark: SparkSession, source: TopicSource, lexicon: S.Lexicon, target: jdbc.JdbcTable, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    stream = labelled_payloads(record_stream(spark, source), lexicon)
-    return deliver(stream, target, checkpoint, f"payload-sentiment-{target.table}", trigger)
+    shape = lambda batch: labelled_payloads(batch, lexicon)
+    return deliver(record_stream(spark, source), target, checkpoint, f"payload-sentiment-{target.table}", trigger, shape)
 
 
 def payload_sentiment(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
@@ -216,7 +223,7 @@ def payload_sentiment(spark: SparkSession, folder: str, url: str | None = None)
     run = resumable_dir(spark, "payload-sentiment", folder, target.url)
     lexicon = load_lexicon(spark, folder)
     _finish(start_payload_sentiment(spark, table_topic(folder), lexicon, target, f"{run}/checkpoint", BOUNDED))
-    return jdbc.read(spark, target)
+    return jdbc.read(spark, target, *READ_BY).select("value", "sentiment")
 
 
 # Validation and enrichment --------------------------------------------------
@@ -293,7 +300,7 @@ def enrich_posts(
     """
     target = _target(spark, "ENRICHED_POSTS", url)
     run = resumable_dir(spark, "enrich", folder, target.url)
-    quarantine = target.with_table("QUARANTINE")
+    quarantine = target.with_table(f"{target.table}_REJECTS")
     lexicon = load_lexicon(spark, folder)
     positions = None
     if resume_group is not None:
@@ -301,7 +308,7 @@ def enrich_posts(
     q = start_validated(
         spark,
         table_topic(folder),
-        lambda posts: enrich(posts, lexicon, zone=zone),
+        lambda posts: enrich(posts, lexicon, zone=zone, keep=list(READ_BY)),
         target,
         quarantine,
         f"{run}/checkpoint",
@@ -309,33 +316,62 @@ def enrich_posts(
         positions,
     )
     _finish(q)
-    return jdbc.read(spark, target).select(*ENRICHED_COLUMNS)
+    return jdbc.read(spark, target, *READ_BY).select(*ENRICHED_COLUMNS)
 
 
 def post_summary(spark: SparkSession, folder: str, url: str | None = None, zone: str = "UTC") -> DataFrame:
     """Time of day, sentiment and location of every accepted post, delivered to SQL."""
     target = _target(spark, "POST_SUMMARY", url)
     run = resumable_dir(spark, "post-summary", folder, target.url)
-    quarantine = target.with_table("QUARANTINE")
+    quarantine = target.with_table(f"{target.table}_REJECTS")
     lexicon = load_lexicon(spark, folder)
     q = start_validated(
         spark,
         table_topic(folder),
-        lambda posts: summarize(posts, lexicon, zone=zone),
+        lambda posts: summarize(posts, lexicon, zone=zone, keep=list(READ_BY)),
         target,
         quarantine,
         f"{run}/checkpoint",
         BOUNDED,
     )
     _finish(q)
-    return jdbc.read(spark, target).select("createdAt", "sentiment", "location")
+    return jdbc.read(spark, target, *READ_BY).select("createdAt", "sentiment", "location")
+
+
+def rejects(records: DataFrame) -> DataFrame:
+    """Records whose payload cannot become a post, with the reason."""
+    return keep_rows(validate_records(records), F.col("reason").isNotNull()).select(*RECORD_KEY, "reason", F.col("value_text").alias("value"))
 
 
 def quarantine_bad_payloads(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
-    """Rejected records with their reason, written to a quarantine table."""
+    """Rejected records with their reason, written to a quarantine table.
+
+    How many there are for each reason is written to the table QUARANTINE_COUNTS.
+    """
     target = _target(spark, "QUARANTINE", url)
-    jdbc.append(rejected_payloads(spark, folder), target)
-    return jdbc.read(spark, target, partition_column="offset").select("topic", "partition", "offset", "reason", "value")
+    run = resumable_dir(spark, "quarantine", folder, target.url)
+    _finish(deliver(record_stream(spark, table_topic(folder)), target, f"{run}/checkpoint", "quarantine", BOUNDED, rejects))
+    found = jdbc.read(spark, target, *READ_BY).select("topic", "partition", "offset", "reason", "value")
+    jdbc.overwrite(count_rejects(found), target.with_table("QUARANTINE_COUNTS"))
+    return found
+
+
+# MySQL ------------------------------------------------------------------------
+
+
+def mysql_delivery(spark: SparkSession, folder: str, table: str = "enriched_posts", url: str | None = None) -> DataFrame:
+    """Deliver the enriched post stream to ``table``, made with exactly these columns; the rows a client then reads.
+
+    Statements, names and column types are those of the database at ``url``
+    (``jdbc:mysql://...``).  Another database may stand in for MySQL.
+    """
+    target = _target(spark, table, url)
+    target = target.with_table(target.dialect.name(table))
+    run = resumable_dir(spark, "mysql-delivery", folder, target.url, table)
+    lexicon = load_lexicon(spark, folder)
+    shape = lambda batch: enrich(parse_records(batch), lexicon)
+    _finish(deliver(record_stream(spark, table_topic(folder)), target, f"{run}/checkpoint", f"enriched-{table}", BOUNDED, shape))
+    return jdbc.read(spark, target, "retweetCount").select(*ENRICHED_COLUMNS)
 
 
 # Raw delivery ---------------------------------------------------------------
@@ -371,7 +407,7 @@ class _UpsertLatest:
 
     def __init__(self, target: jdbc.JdbcTable, lexicon: S.Lexicon, zone: str):
         self.target = target
-        self.stage = target.with_table(f"{target.table}_STAGE")
+        self.stage = target.staging()
         self.lexicon = lexicon
         self.zone = zone
         self.key = f"upsert-{target.table}"
@@ -398,30 +434,14 @@ class _UpsertLatest:
             if c.ledger_has(key, batch_id):
                 jdbc.run_only(batch)
                 return
-        rows.write.mode("overwrite").jdbc(self.stage.url, self.stage.table, properties=self.stage.props())
-        t, s = self.target.table, self.stage.table
-        later = (
-            's."rec_ts" > t."rec_ts" OR (s."rec_ts" = t."rec_ts" AND (s."rec_partition" > t."rec_partition" '
-            'OR (s."rec_partition" = t."rec_partition" AND s."rec_offset" > t."rec_offset")))'
-        )
-        cols = ", ".join(f'"{c}"' for c in rows.columns)
+        jdbc.overwrite(rows, self.stage)
+        sql, tables = self.target.dialect, (self.stage.table, self.target.table)
+        statements = [
+            sql.delete_older(*tables, "id", ["rec_ts", "rec_partition", "rec_offset"]),
+            sql.insert_absent(*tables, "id", rows.columns),
+        ]
         with jdbc.Connection(spark, self.target) as c:
-            c.conn.setAutoCommit(False)
-            try:
-                c.execute(f'DELETE FROM {t} t WHERE EXISTS (SELECT 1 FROM {s} s WHERE s."id" = t."id" AND ({later}))')
-                c.execute(
-                    f"INSERT INTO {t} ({cols}) SELECT {cols} FROM {s} s "
-                    f'WHERE NOT EXISTS (SELECT 1 FROM {t} t WHERE t."id" = s."id")'
-                )
-                c.execute(
-                    f"INSERT INTO {jdbc.LEDGER_TABLE} (query_key, batch_id) VALUES ('{key}', {int(batch_id)})"
-                )
-                c.conn.commit()
-            except Exception:
-                c.conn.rollback()
-                raise
-            finally:
-                c.conn.setAutoCommit(True)
+            c.run_and_record(statements, key, batch_id)
 
 
 def start_upsert(

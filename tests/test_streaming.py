@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from postflow.plans import enrich as E
 from postflow.plans import posts as P
+from postflow.schema import ENRICHED_COLUMNS
 from postflow.sinks import jdbc
 from postflow.sources import tables
 from postflow.sources.topic import read_topic, table_topic
@@ -316,7 +317,7 @@ def test_ingested_posts_feed_the_enrichment(spark, sf001, tmp_path):
                                       target.with_table("E2E_Q"), str(tmp_path / "enrich-checkpoint"), jobs.BOUNDED))
     tracked = tables.posts(spark, sf001).where(F.lower("text").rlike("(^|[^\\p{L}\\p{N}_])skyrail($|[^\\p{L}\\p{N}_])"))
     want = spark_rows(E.enrich(tracked.where(F.col("createdAt").isNotNull() & F.col("text").isNotNull()), lex))
-    assert_same_rows(spark_rows(jdbc.read(spark, target).select(*E.enriched_columns())), want)
+    assert_same_rows(spark_rows(jdbc.read(spark, target).select(*ENRICHED_COLUMNS)), want)
 
 
 def _records_file(spark, folder, values, first_offset):
