@@ -154,20 +154,37 @@ def post_to_json(cols: list[str]) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
 
 
+#: A number outside of strings, after all that lies between it and the number before.
+_NUMBERS = r'''(?s)\G((?:[^"0-9\-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'''
+#: Begins the text of a number that was put in quotes; Unicode reserves it for uses inside a program.
+_NUMBER_MARK = "\ufdd0"
+
+
+def quote_numbers(text: Column | str) -> Column:
+    """JSON text with its numbers as marked strings, since parsers change how a number is written."""
+    return F.regexp_replace(as_column(text), _NUMBERS, f'$1"{_NUMBER_MARK}$2"')
+
+
+def as_written(value: Column) -> Column:
+    """A value read from ``quote_numbers`` text, its numbers as they were in the source."""
+    inside = F.regexp_replace(value, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(value.startswith(_NUMBER_MARK), F.substring(value, 2, 2**31 - 1)).otherwise(inside)
+
+
 def json_string_map(text: Column | str) -> Column:
     """Top-level keys of a JSON object as a string map; the last repeat of a key wins.
 
     Strings give their text, numbers and booleans their JSON text, nested
     objects and arrays compact JSON, and JSON null a NULL value.  Anything
-    that is not a JSON object gives NULL.
+    that is not one valid JSON object gives NULL.
     """
     t = as_column(text)
-    m = F.from_json(t, "map<string,string>")
-    entries = F.map_entries(m)
+    entries = F.map_entries(F.from_json(quote_numbers(t), "map<string,string>"))
     last_only = F.filter(
         entries,
         lambda e, i: ~F.exists(
             F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]
         ),
     )
-    return F.when(is_json_object(t), F.map_from_entries(last_only))
+    fields = F.transform_values(F.map_from_entries(last_only), lambda _, v: as_written(v))
+    return F.when(is_json_object(t) & parse_json(t).isNotNull(), fields)

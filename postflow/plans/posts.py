@@ -203,13 +203,18 @@ def lexicon_join_score(spark: SparkSession, folder: str) -> DataFrame:
 def stopword_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Post tokens without stop-list words; order and repeats of the rest kept.
 
-    The stop list is a small, size-checked table compiled into a hashed
-    ``IN`` set over the token array.
+    A stop list of bounded size is compiled into a hashed ``IN`` set over the
+    token array; a longer one is joined to the tokens of the distinct texts.
     """
     p = tables.posts(spark, folder)
-    rows = S.stop_words(tables.word_lists(spark, folder)).limit(S.MAX_INLINE_WORDS + 1).collect()
+    stop = S.stop_words(tables.word_lists(spark, folder))
+    rows = stop.limit(S.MAX_INLINE_WORDS + 1).collect()
     if len(rows) > S.MAX_INLINE_WORDS:
-        raise ValueError("stop list too large to compile")
+        tokens = p.select("text").distinct().select("text", F.posexplode(tokenize("text")).alias("at", "word"))
+        kept = F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda t: t["word"])
+        found = tokens.join(stop, "word", "left_anti").groupBy("text").agg(kept.alias("tokens"))
+        none = F.when(F.col("text").isNotNull(), F.array().cast("array<string>"))
+        return p.select("id", "text").join(found, "text", "left").select("id", F.coalesce("tokens", none).alias("tokens"))
     toks = S.tokens_sql("`text`")
     if rows:
         words = ", ".join(S.sql_string(r["word"]) for r in rows)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import sentiment as S
 from ..functions.text import client_name, tokenize
-from ..functions.times import utc_day, utc_hour
+from ..functions.times import millis_to_timestamp, utc_day, utc_hour
 from ..operators.hashtags import frequent_items
 from ..operators.records import latest_posts, lower_tags, parse_records
 from ..operators.sessions import sessions
@@ -204,18 +204,18 @@ def author_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) ->
     Every accepted record with a screen name contributes its creation time;
     posts counts distinct post ids.  Sessions are built per (author, hour)
     first and then chained, so one very busy author does not fall into one
-    task.
+    task.  Times outside the years 1 to 9999 are NULL.
     """
     gap = gap_minutes * 60_000
     posts = parse_records(tables.topic_records(spark, folder), keep=[])
     events = posts.where(F.col("user.screenName").isNotNull()).select(
         F.col("user.screenName").alias("screen_name"), "id", "createdAt"
-    ).distinct()
+    )
     out = sessions(events, "screen_name", "createdAt", "id", gap)
     return out.select(
         "screen_name",
-        F.timestamp_millis("start_ms").alias("session_start"),
-        F.timestamp_millis(F.col("end_ms") + F.lit(gap)).alias("session_end"),
+        millis_to_timestamp("start_ms").alias("session_start"),
+        millis_to_timestamp(F.try_add(F.col("end_ms"), F.lit(gap))).alias("session_end"),
         F.col("count").alias("posts"),
     )
 

@@ -17,9 +17,8 @@ def read_post_feed_stream(
 ) -> DataFrame:
     """Stream the post files or folders of ``folder`` that match ``glob``, a few files per trigger.
 
-    The schema is fixed and never inferred.  A Parquet file whose columns
-    have other types fails the query instead of widening the table; JSON
-    files are read in ``FAILFAST`` mode for the same reason.
+    The schema is fixed and never inferred.  JSON files are read in
+    ``FAILFAST`` mode; ``check_columns`` rejects Parquet files that do not fit.
     """
     folder, glob = table_files(spark, folder, glob)
     reader = (
@@ -30,3 +29,12 @@ def read_post_feed_stream(
     if file_format == "json":
         return reader.option("mode", "FAILFAST").json(folder)
     return reader.format(file_format).load(folder)
+
+
+def check_columns(spark: SparkSession, paths: list[str]) -> None:
+    """Fail if a Parquet file lacks a post column or has others; Spark would read missing ones as NULL."""
+    named = lambda schema: {f.name: f.dataType.simpleString() for f in schema}
+    for path in paths:
+        found = named(spark.read.parquet(path).schema)
+        if found != named(POST_SCHEMA):
+            raise ValueError(f"{path} does not hold posts: its columns are {found}")

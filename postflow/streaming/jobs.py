@@ -37,7 +37,7 @@ from ..session import resumable_dir, work_dir
 from ..sinks import jdbc, live
 from ..sinks.topic import publish
 from ..sources import tables
-from ..sources.feed import read_post_feed_stream
+from ..sources.feed import check_columns, read_post_feed_stream
 from ..sources.topic import KafkaTopics, TopicFolder, TopicSource, read_topic, read_topic_stream, table_topic
 
 # Copies of a record are landed within this delay of each other, whatever their record times.
@@ -48,16 +48,20 @@ EVERY_5_SECONDS = {"processingTime": "5 seconds"}
 BOUNDED = {"availableNow": True}
 
 
-def dedupe_record_stream(records: DataFrame, delay: str = RECORD_DEDUP_DELAY) -> DataFrame:
-    """One row per record of a stream of files; dedup state is kept for ``delay`` after a file was written.
+def with_landing_time(records: DataFrame) -> DataFrame:
+    """Add ``_landed``, when the file of a record was written.
 
-    Files are read in the order in which they were written, so no record is
-    too late for the watermark, however old the record itself is.
+    Files are read in the order in which they were written, so by this time no
+    record is too late for a watermark, however old the record itself is.
     """
     # A file may carry no real time; a stream's watermark begins at 1970 and drops what isn't after it.
     written = F.greatest(F.col("_metadata.file_modification_time"), F.timestamp_seconds(F.lit(86400)))
-    landed = records.select("*", written.alias("_landed"))
-    return landed.withWatermark("_landed", delay).dropDuplicatesWithinWatermark(RECORD_KEY).drop("_landed")
+    return records.select("*", written.alias("_landed"))
+
+
+def dedupe_record_stream(records: DataFrame, delay: str = RECORD_DEDUP_DELAY) -> DataFrame:
+    """One row per record of a stream of files; dedup state is kept for ``delay`` after a file was written."""
+    return with_landing_time(records).withWatermark("_landed", delay).dropDuplicatesWithinWatermark(RECORD_KEY).drop("_landed")
 
 
 def record_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
@@ -479,18 +483,21 @@ def topic_scan(spark: SparkSession, folder: str, topics: tuple[str, ...] = ()) -
 
 
 def post_feed_scan(spark: SparkSession, folder: str, files_per_trigger: int = 2) -> DataFrame:
-    """Stream the landed post files with the fixed post schema; the rows read."""
+    """Stream the landed post files with the fixed post schema; the rows read.
+
+    A file with missing or foreign columns stops the stream.
+    """
     run = work_dir(spark, "feed-scan")
     stream = read_post_feed_stream(spark, folder, glob="posts.parquet", files_per_trigger=files_per_trigger)
-    q = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{run}/posts")
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(**BOUNDED)
-        .start()
-    )
-    _finish(q)
-    return spark.read.schema(stream.schema).parquet(f"{run}/posts")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        files = [r[0] for r in batch.select("_file").distinct().collect()]  # at most ``files_per_trigger``
+        check_columns(spark, files)
+        batch.drop("_file").write.mode("overwrite").parquet(f"{run}/posts/batch={batch_id}")
+
+    named = stream.select("*", F.col("_metadata.file_path").alias("_file"))
+    _finish(named.writeStream.foreachBatch(land).option("checkpointLocation", f"{run}/checkpoint").trigger(**BOUNDED).start())
+    return spark.read.schema(stream.schema).option("recursiveFileLookup", "true").parquet(f"{run}/posts")
 
 
 def live_table_sink(spark: SparkSession, folder: str, name: str = "live_posts") -> DataFrame:

@@ -1,8 +1,11 @@
 """Event-time stream jobs: sentiment windows, author sessions and post dedup.
 
 Windows follow the post's creation time.  A watermark of four days bounds
-the state: records up to four days late still count, and a window is
-written to the sink once the watermark has passed it, exactly once.
+the state: records up to four days late still count.  Counts are kept for
+each window and day of the clock, which is the creation time but never later
+than the record's own time, so that a post dated in the future closes nothing.
+They are written to the sink once the watermark has passed that day, exactly
+once, and a window's counts are the sum over its days.
 
 A bounded run (all data available now) ends with the newest windows still
 open, because no later record moves the watermark past them.  The
@@ -29,26 +32,50 @@ from ..plans.posts import load_lexicon
 from ..schema import RECORD_KEY
 from ..session import ship_package, work_dir
 from ..sources.topic import KafkaTopics, TopicSource, read_topic_stream, table_topic
-from .jobs import BOUNDED, _finish
+from .jobs import BOUNDED, _finish, with_landing_time
 
 LATENESS = "4 days"
 LATENESS_MS = 4 * 24 * 3600 * 1000
-# Records of different partitions reach the job up to this much out of record-time order.
+# Files reach the job up to this much out of the order in which they were written.
 ARRIVAL_SKEW = "1 day"
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
-def post_stream(spark: SparkSession, source: TopicSource, lateness: str = LATENESS) -> DataFrame:
+def post_stream(spark: SparkSession, source: TopicSource, lateness: str = LATENESS, event_time: str = "created_ts") -> DataFrame:
     """Accepted posts of a topic stream with event time ``created_ts``, copies dropped.
 
     Copies of a record share their creation time, so the dedup state on
-    the record key is bounded by the same watermark as the windows.
+    the record key is bounded by the same watermark as the windows.  The
+    watermark follows the column ``event_time``: ``created_ts``, or ``clock``.
     """
     posts = parse_records(read_topic_stream(spark, source), keep=RECORD_KEY + ["timestamp"])
-    timed = posts.withColumn("created_ts", millis_to_timestamp("createdAt")).withWatermark("created_ts", lateness)
-    if isinstance(source, KafkaTopics):
-        return timed
-    return timed.dropDuplicatesWithinWatermark(RECORD_KEY)
+    return _timed(posts, lateness, event_time, copies=not isinstance(source, KafkaTopics))
+
+
+def _timed(posts: DataFrame, lateness: str, event_time: str, copies: bool) -> DataFrame:
+    timed = posts.withColumn("created_ts", millis_to_timestamp("createdAt")).where("created_ts IS NOT NULL")
+    timed = timed.withColumn("clock", F.least("created_ts", "timestamp")).withWatermark(event_time, lateness)
+    return timed.dropDuplicatesWithinWatermark(RECORD_KEY) if copies else timed
+
+
+def scored_stream(spark: SparkSession, source: TopicSource, lexicon: S.Lexicon, run: str, trigger: dict) -> DataFrame:
+    """``post_stream`` with the sentiment of each post.
+
+    A lexicon too long to compile needs a join and a sum for each text, which a
+    stream with windows can't hold.  A first stream then scores the posts batch
+    by batch into a folder of ``run``, from which this one reads.
+    """
+    if lexicon.inline:
+        return with_sentiment(post_stream(spark, source, event_time="clock"), "text", lexicon)
+    posts = parse_records(read_topic_stream(spark, source), keep=RECORD_KEY + ["timestamp"])
+    score = lambda batch: with_sentiment(batch.select(*RECORD_KEY, "timestamp", "createdAt", "text"), "text", lexicon).drop("text")
+    write = lambda batch, batch_id: score(batch).write.mode("overwrite").parquet(f"{run}/scored/batch-{batch_id}")
+    ahead = posts.writeStream.foreachBatch(write).option("checkpointLocation", f"{run}/scored-checkpoint").trigger(**trigger).start()
+    if trigger == BOUNDED:
+        _finish(ahead)
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, createdAt bigint, score int, sentiment string"
+    scored = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{run}/scored")
+    return _timed(scored, LATENESS, "clock", copies=True)
 
 
 def _run_windows(stream: DataFrame, run: str, trigger: dict) -> tuple[str, str]:
@@ -90,36 +117,39 @@ def _split(ddl: str) -> list[str]:
     return parts + [cur]
 
 
-def per_minute_counts(posts: DataFrame, lexicon: S.Lexicon) -> DataFrame:
-    scored = with_sentiment(posts, "text", lexicon)
-    return scored.groupBy(F.window("created_ts", "1 minute").alias("window"), "sentiment").agg(
-        F.count(F.lit(1)).alias("records")
+def _clock_day():
+    return F.window("clock", "1 day").alias("clock_day")
+
+
+def per_minute_counts(scored: DataFrame) -> DataFrame:
+    minutes = scored.withColumn("window_start", F.date_trunc("minute", "created_ts"))
+    return minutes.groupBy(_clock_day(), "window_start", "sentiment").agg(F.count(F.lit(1)).alias("records"))
+
+
+def _all_counts(spark: SparkSession, out: str, checkpoint: str, stream: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
+    """The counts of each window: those in the sink and those still held by the stream."""
+    held = spark.read.format("statestore").load(checkpoint).select(
+        *(F.col(f"key.{k}").alias(k) for k in keys), _buffers(", ".join(f"{c} bigint" for c in counts)).alias("v")
     )
+    rows = spark.read.schema(stream.schema).parquet(out).select(*keys, *counts).unionByName(held.select(*keys, "v.*"))
+    return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in counts))
 
 
 def sentiment_per_minute_stream(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
     """Records per minute of creation time and sentiment, late records included."""
     run = work_dir(spark, "per-minute")
-    stream = per_minute_counts(post_stream(spark, table_topic(folder)), load_lexicon(spark, folder))
-    out, cp = _run_windows(stream, run, trigger or BOUNDED)
-    state = spark.read.format("statestore").load(cp)
-    held = state.select(
-        F.col("key.window").alias("window"),
-        F.col("key.sentiment").alias("sentiment"),
-        _buffers("records bigint").alias("v"),
-    ).select("window", "sentiment", "v.*")
-    rows = spark.read.schema(stream.schema).parquet(out).unionByName(held)
-    return rows.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "sentiment",
-        "records",
-    )
-
-
-def sliding_trend(posts: DataFrame, lexicon: S.Lexicon) -> DataFrame:
-    scored = with_sentiment(posts, "text", lexicon)
-    return scored.groupBy(F.window("created_ts", "1 hour", "15 minutes").alias("window")).agg(
+    trigger = trigger or BOUNDED
+    stream = per_minute_counts(scored_stream(spark, table_topic(folder), load_lexicon(spark, folder), run, trigger))
+    out, checkpoint = _run_windows(stream, run, trigger)
+    found = _all_counts(spark, out, checkpoint, stream, ["window_start", "sentiment"], ["records"])
+    return found.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"), "sentiment", "records")
+
+
+def sliding_trend(scored: DataFrame) -> DataFrame:
+    """Counts of the four hours that hold a post; one begins every 15 minutes."""
+    quarter = F.floor(F.unix_seconds("created_ts") / 900)
+    starts = F.transform(F.sequence(quarter - 3, quarter), lambda q: F.timestamp_seconds(q * 900))
+    return scored.withColumn("window_start", F.explode(starts)).groupBy(_clock_day(), "window_start").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("score").alias("score_sum"),
         F.count("score").alias("scored"),
@@ -131,15 +161,13 @@ def sliding_trend(posts: DataFrame, lexicon: S.Lexicon) -> DataFrame:
 def sentiment_sliding_window_stream(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
     """Hourly windows sliding every 15 minutes: records, mean score, positive and negative."""
     run = work_dir(spark, "sliding")
-    stream = sliding_trend(post_stream(spark, table_topic(folder)), load_lexicon(spark, folder))
-    out, cp = _run_windows(stream, run, trigger or BOUNDED)
-    state = spark.read.format("statestore").load(cp)
-    buffers = "records bigint, score_sum bigint, scored bigint, positive bigint, negative bigint"
-    held = state.select(F.col("key.window").alias("window"), _buffers(buffers).alias("v")).select("window", "v.*")
-    rows = spark.read.schema(stream.schema).parquet(out).unionByName(held)
-    return rows.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+    trigger = trigger or BOUNDED
+    stream = sliding_trend(scored_stream(spark, table_topic(folder), load_lexicon(spark, folder), run, trigger))
+    out, checkpoint = _run_windows(stream, run, trigger)
+    found = _all_counts(spark, out, checkpoint, stream, ["window_start"], ["records", "score_sum", "scored", "positive", "negative"])
+    return found.select(
+        "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "records",
         F.try_divide(F.col("score_sum"), F.col("scored")).cast("double").alias("avg_score"),
         "positive",
@@ -193,20 +221,21 @@ _FIRST_SCHEMA = T.StructType(
         T.StructField("retweetCount", T.IntegerType()),
     ]
 )
-_SEEN_SCHEMA = T.StructType([T.StructField("first_ms", T.LongType())])
+_SEEN_SCHEMA = T.StructType([T.StructField("landed_ms", T.LongType())])
 
 
 def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a post's earliest record the first time the post is seen; remember it for four days."""
+    """Emit a post's earliest record the first time the post is seen; remember it for four days after it landed."""
     if state.hasTimedOut:
         state.remove()
         return
     if state.exists:
         return
     rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["ts_ms", "partition", "offset"], kind="stable").iloc[0]
-    state.update((int(first["ts_ms"]),))
-    state.setTimeoutTimestamp(int(first["ts_ms"]) + LATENESS_MS + 1)
+    first = rows.sort_values(["ts_us", "partition", "offset"], kind="stable").iloc[0]
+    landed = int(rows["landed_ms"].max())
+    state.update((landed,))
+    state.setTimeoutTimestamp(landed + LATENESS_MS + 1)
     yield pd.DataFrame(
         {
             "id": [int(first["id"])],
@@ -222,7 +251,8 @@ def first_deliveries(posts: DataFrame) -> DataFrame:
     """One row per post id from its first record; re-sends within four days are dropped.
 
     State per post id holds one number and times out four days after the
-    post's first record time, so it stays bounded by the watermark.
+    post landed, so it stays bounded by the watermark on ``_landed``.  Records
+    may come in any order of their own times.
     """
     ship_package(posts.sparkSession)
     slim = posts.where(F.col("id").isNotNull()).select(
@@ -231,13 +261,14 @@ def first_deliveries(posts: DataFrame) -> DataFrame:
         "text",
         F.col("user.screenName").alias("screen_name"),
         "retweetCount",
-        "timestamp",
-        F.unix_millis("timestamp").alias("ts_ms"),
+        "_landed",
+        F.unix_millis("_landed").alias("landed_ms"),
+        F.unix_micros("timestamp").alias("ts_us"),
         "partition",
         "offset",
     )
     return (
-        slim.withWatermark("timestamp", ARRIVAL_SKEW)
+        slim.withWatermark("_landed", ARRIVAL_SKEW)
         .groupBy("id")
         .applyInPandasWithState(
             _first_delivery, _FIRST_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
@@ -245,11 +276,11 @@ def first_deliveries(posts: DataFrame) -> DataFrame:
     )
 
 
-def stream_dedupe_posts(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
+def stream_dedupe_posts(spark: SparkSession, folder: str, trigger: dict | None = None, source: TopicSource | None = None) -> DataFrame:
     """Each post once, from its first record, with dedup state bounded by a watermark."""
     run = work_dir(spark, "dedupe")
-    posts = parse_records(read_topic_stream(spark, table_topic(folder)), keep=RECORD_KEY + ["timestamp"])
-    stream = first_deliveries(posts)
+    records = with_landing_time(read_topic_stream(spark, source or table_topic(folder)))
+    stream = first_deliveries(parse_records(records, keep=[*RECORD_KEY, "timestamp", "_landed"]))
     out, _ = _run_windows(stream, run, trigger or BOUNDED)
     return spark.read.schema(_FIRST_SCHEMA).parquet(out)
 

@@ -12,9 +12,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from postflow.functions import payload, text, times
+from postflow.functions import payload, sentiment, text, times
+from postflow.plans import posts, records, reports, service
 from postflow.schema import RECORD_SCHEMA
-from postflow.streaming import jobs
+from postflow.streaming import jobs, windows
 
 
 def _record(offset: int, day: int, **fields) -> tuple:
@@ -80,3 +81,63 @@ def test_times_out_of_range_are_null(spark):
     rows = spark.createDataFrame([(9_000_000_000_000_000_000,), (0,)], "ms long")
     assert [r[0] for r in rows.select(times.utc_datetime("ms")).collect()] == [None, "1970-01-01T00:00:00.000Z"]
     assert rows.select(times.millis_to_timestamp("ms").alias("t")).where("t IS NULL").count() == 1
+
+
+def test_messages_are_one_json_value_with_numbers_as_written(spark, tmp_path):
+    nested = '{"a":{"b":1.10,"c":["1e3",1e3]},"n":-0.50,"s":"1.10 \\" 2","t":true,"z":null}'
+    values = ['{"a":1} trailing', '{"delete":{"status":{"id":5}}} x', "[1]", nested, '{"limit":{"track":1.10},"limit":{"track":1e3}}', '{"a":01}', None]
+    rows = spark.createDataFrame([(i, dt.datetime(2026, 3, 3), v) for i, v in enumerate(values)], "payload_id long, received_at timestamp, value string")
+    rows.write.parquet(str(tmp_path / "api_payloads.parquet"))
+    fields = {r[0]: r[1] for r in service.payload_to_map(spark, str(tmp_path)).collect()}
+    assert fields == {
+        **dict.fromkeys((0, 1, 2, 5, 6)),
+        3: {"a": '{"b":1.10,"c":["1e3",1e3]}', "n": "-0.50", "s": '1.10 " 2', "t": "true", "z": None},
+        4: {"limit": '{"track":1e3}'},
+    }
+    found = {r[0]: tuple(r)[1:] for r in service.payload_path_lookup(spark, str(tmp_path)).collect()}
+    assert found == {**dict.fromkeys(range(7), (None,) * 4), 4: (None, "1e3", None, None)}
+    assert {r.key for r in service.payload_key_inventory(spark, str(tmp_path)).collect()} == {"a", "n", "s", "t", "z", "limit"}
+    assert {r.kind: r.messages for r in service.notice_counts(spark, str(tmp_path)).collect()} == {"invalid": 5, "a": 1, "limit": 1}
+
+
+def test_extreme_creation_times_do_not_end_a_job(spark, folder):
+    user = {"screenName": "ann"}
+    rows = [_record(5000 + i, 4, createdAt=t, user=user, id=i % 2) for i, t in enumerate((-(2**63), 2**63 - 1, 0, 60_000, 60_000, 120_000))]
+    spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/topic_records.parquet")
+    assert records.late_arrivals(spark, folder).first()["max_lateness_ms"] == 2**63 - 1
+    found = reports.author_sessions(spark, folder).collect()
+    assert sorted((r.session_start is None, r.posts) for r in found) == [(False, 2), (True, 1), (True, 1)]
+
+
+def test_posts_first_seen_late_are_kept(spark, folder):
+    source = jobs.TopicFolder(folder, glob="topic_records.parquet", files_per_trigger=1)
+    assert windows.stream_dedupe_posts(spark, folder, source=source).count() == 9
+
+
+def test_a_post_from_the_future_closes_no_window(spark, folder, monkeypatch):
+    """Files are read one by one: a post dated a year ahead, then the others."""
+    far = _record(9000, 3, createdAt=1804036000000)
+    os.utime(f"{folder}/topic_records.parquet")
+    first = f"{folder}/first"
+    spark.createDataFrame([far], RECORD_SCHEMA).coalesce(1).write.parquet(first)
+    name = next(n for n in os.listdir(first) if n.endswith(".parquet"))
+    os.utime(f"{first}/{name}", (1_000_000, 1_000_000))
+    os.link(f"{first}/{name}", f"{folder}/topic_records.parquet/{name}")
+    one = jobs.TopicFolder(folder, glob="topic_records.parquet", files_per_trigger=1)
+    monkeypatch.setattr(windows, "table_topic", lambda folder: one)
+    assert sum(r.records for r in windows.sentiment_per_minute_stream(spark, folder).collect()) == 10
+
+
+def test_word_lists_too_long_to_compile(spark, sf001, monkeypatch):
+    jobs_of = (windows.sentiment_per_minute_stream, posts.stopword_filter)
+    rows = lambda: [sorted(map(str, job(spark, sf001).collect())) for job in jobs_of]
+    want = rows()
+    monkeypatch.setattr(sentiment, "MAX_INLINE_WORDS", 1)
+    monkeypatch.setattr(sentiment.Lexicon.from_word_lists.__func__, "__defaults__", (1,))
+    assert rows() == want
+
+
+def test_files_that_hold_no_posts_stop_the_feed(spark, tmp_path):
+    spark.range(3).selectExpr("id", "'x' AS body").write.parquet(str(tmp_path / "posts.parquet"))
+    with pytest.raises(Exception, match="does not hold posts"):
+        jobs.post_feed_scan(spark, str(tmp_path))
