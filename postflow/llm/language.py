@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm.staging import map_batches, read_table, text_slices
-from postflow.session import ship_package
+from postflow.llm.staging import map_batches, prepare_workers, read_table, text_slices
 
 SIZES = (2, 3)
 BUCKETS = 1 << 16
@@ -107,7 +106,7 @@ def score(texts: pa.Array, languages: list[str], table: np.ndarray) -> pd.DataFr
 
 def language_of(spark: SparkSession, text: Column, model: tuple[list[str], np.ndarray]) -> Column:
     """A column with ``lang_pred`` and ``score`` of a text column."""
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def run(texts: pd.Series) -> pd.DataFrame:

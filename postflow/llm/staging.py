@@ -27,9 +27,19 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows that Spark hands to Python at once.  Texts are long, and several copies of a batch exist at a time.
+ROWS_AT_ONCE = 1000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package available to the Python workers, and their batches small enough for long texts."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+
+
 def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
     """``mapInArrow`` with this package available to the Python workers."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
