@@ -29,7 +29,7 @@ SEQUENCE = 2048
 ROWS_IN_BATCH = 64
 #: A file is closed at the first document's end beyond so many tokens.
 TOKENS_IN_FILE = 2_000_000
-MAGIC = "ARROW1"
+MAGIC = b"ARROW1"
 
 
 def file_bytes(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, size: int = SEQUENCE) -> bytes:
@@ -101,7 +101,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = END
             names, ids, lengths = zip(*held, strict=True)
             data = file_bytes(pa.concat_arrays(names), np.concatenate(ids), np.concatenate(lengths), size)
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array([data.removesuffix(MAGIC.encode())], pa.binary())], ["content"])
+            return pa.RecordBatch.from_arrays([pa.array([data.removesuffix(MAGIC)], pa.binary())], ["content"])
 
         for batch in text_slices(batches):
             ids, lengths = tokens.encode(batch.column("text"))

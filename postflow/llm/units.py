@@ -125,7 +125,7 @@ class PartEncoder:
 
 
 class TokenizerEncoder(PartEncoder):
-    """Ids of a tokenizer file of the ``tokenizers`` library, special tokens read as plain text."""
+    """Ids of a tokenizer file of the ``tokenizers`` library; the name of a special token in a text is that token."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -133,7 +133,6 @@ class TokenizerEncoder(PartEncoder):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         alone = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in MARKS}
         self.mark, self.mark_id = next(((m, ids[0]) for m, ids in alone.items() if len(ids) == 1), (None, None))
 

@@ -3,7 +3,8 @@
 Each replica's records are hashed, and the hashes are hashed again by ranges
 of offsets, files and groups of files up to one root.  Equal roots mean equal
 archives.  Otherwise only the children of differing nodes are compared, level
-by level, down to the records that differ.
+by level, down to the records that differ.  Records are compressed one by one,
+so that a flipped byte makes one record unreadable and no other.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,16 +23,17 @@ from postflow.llm.files import read_files, write_files
 from postflow.llm.staging import map_batches, staged
 
 RECORD_END = "\r\n\r\n"
+#: A gzip member without data, as every tool writes it but for the byte that names the system.
+NO_DATA = gzip.compress(b"", mtime=0)
 RECORDS_IN_FILE = 2000
 FILE_GROUPS = 1024
 #: Levels of the tree from the top, each with the columns that name a node.
 LEVELS = (("group",), ("group", "file"), ("group", "file", "mib"), ("group", "file", "mib", "range"))
-LENGTH = re.compile(rb"\r\nContent-Length: *(\d+)", re.IGNORECASE)
 NAME = re.compile(rb"\r\nWARC-Record-ID: *<?([^\r\n>]*)", re.IGNORECASE)
 
 
-def write_archive(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00Z") -> None:
-    """Write ``page_id``, ``url`` and ``html`` as gzipped WARC files of resource records.
+def stored_records(pages: DataFrame, date: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """``page_id``, ``url`` and ``html`` as resource records, each compressed by itself: the ``content`` of an archive.
 
     NULL pages become empty records, NULL addresses empty ones; a repeated
     page is written as often as it comes.
@@ -47,38 +50,47 @@ def write_archive(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00Z
         F.octet_length(body).cast("string"),
         F.lit("\r\n\r\n"),
     )
-    content = F.concat(header.cast("binary"), body)
-    write_files(pages.select(content.alias("content")), path, RECORD_END, RECORDS_IN_FILE, "gzip")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [gzip.compress(record.as_py(), mtime=0) for record in batch.column("record")]
+            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["content"])
+
+    return map_batches(pages.select(F.concat(header.cast("binary"), body, F.lit(RECORD_END).cast("binary")).alias("record")), run, "content binary")
+
+
+def write_archive(records: DataFrame, path: str) -> None:
+    """Write ``stored_records`` as gzipped WARC files; an empty member, which readers skip, follows each record."""
+    write_files(records, path, NO_DATA, RECORDS_IN_FILE)
 
 
-def parse_records(data: bytes) -> Iterator[tuple[int, int, str, bytes]]:
-    """Offset, length, id and payload of each record; a damaged stretch counts as one record without id."""
-    at, end = 0, RECORD_END.encode()
+def parse_records(data: bytes) -> Iterator[tuple[int, int, str]]:
+    """Offset, length and id of each stored record of a file; one that can't be read has no id."""
+    at = 0
     while at < len(data):
-        head = data.find(end, at)
-        found = LENGTH.search(data, at, head + 2) if head >= 0 and data.startswith(b"WARC/", at) else None
-        stop = head + 4 + int(found[1]) if found else -1
-        if not found or data[stop : stop + 4] != end:
-            following = data.find(end + b"WARC/", at + 1)
-            stop = following if following >= 0 else len(data) - 4 * data.endswith(end)
-            yield at, max(1, stop - at), "", b""
-        else:
-            name = NAME.search(data, at, head + 2)
-            yield at, stop - at, name[1].decode("utf-8", "replace") if name else "", data[head + 4 : stop]
-        at = max(at + 1, stop + 4)
+        end = data.find(NO_DATA, at)
+        end = len(data) if end < 0 else end
+        member = zlib.decompressobj(31)
+        try:
+            text = member.decompress(data[at:end])
+            name = NAME.search(text, 0, text.find(b"\r\n\r\n") + 2) if member.eof and not member.unused_data else None
+        except zlib.error:
+            name = None
+        if end > at:
+            yield at, end - at, name[1].decode("utf-8", "replace") if name else ""
+        at = end + len(NO_DATA)
 
 
 def archive_records(spark: SparkSession, path: str) -> DataFrame:
-    """File, offset, length, id and SHA-256 of every record of an archive."""
+    """File, offset, length, id and SHA-256 of every stored record of an archive; a damaged one has no id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
                 data = content.as_py()
-                data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
                 part = re.search(r"part-(\d+)-.*-c(\d+)\.", name)
                 file = "-".join(part.groups()) if part else name.rpartition("/")[2]
-                rows = [(a, n, i, hashlib.sha256(data[a : a + n]).hexdigest()) for a, n, i, _ in parse_records(data)]
+                rows = [(a, n, i, hashlib.sha256(data[a : a + n]).hexdigest()) for a, n, i in parse_records(data)]
                 offset, length, record, digest = zip(*rows, strict=True) if rows else ([],) * 4
                 columns = [pa.array([file] * len(rows), pa.string()), *(pa.array(c, t) for c, t in ((offset, pa.int64()), (length, pa.int64()), (record, pa.string()), (digest, pa.string())))]
                 yield pa.RecordBatch.from_arrays(columns, ["file", "offset", "length", "record_id", "digest"])
@@ -113,7 +125,7 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
     """Records of two replicas that differ, from tables as ``archive_records`` gives them.
 
     ``status`` says of the second replica that the record at this place is
-    ``changed``, ``missing`` or ``extra``.  Equal or empty archives give no
+    ``changed`` (damaged ones are), ``missing`` or ``extra``.  Equal or empty archives give no
     rows.  Records are told apart by their place, so one that changed its length
     moves those after it in its file.  A place that is listed twice, as no archive has it, is compared with
     each copy.

@@ -5,6 +5,7 @@ All texts, names and numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import random
 import re
 import zlib
@@ -283,17 +284,31 @@ def test_a_passage_held_twice(spark):
     assert sorted((r.doc_id, r.begin, r.n_words, r.other_begin) for r in got) == [(1, 0, 80, 50), (1, 150, 80, 50)]
 
 
-def test_archive_audit_finds_damage(spark, tmp_path):
+def test_archive_audit_finds_flipped_bytes(spark, tmp_path):
+    """Bytes are flipped in the stored file itself, wherever they lie in a record."""
     pages = spark.createDataFrame([(i, f"http://h/{i}", f"<p>{prose(i, 50)}</p>") for i in range(60)] + [(None, None, None)], "page_id long, url string, html string")
-    warc.write_archive(pages.coalesce(1), str(tmp_path / "a"))
+    warc.write_archive(warc.stored_records(pages).coalesce(1), str(tmp_path / "a"))
     first = warc.archive_records(spark, str(tmp_path / "a")).cache()
-    assert first.count() == 61 and first.where("record_id = ''").count() == 0
+    rows = sorted(first.collect(), key=lambda r: r.offset)
+    assert len(rows) == 61 and all(r.record_id for r in rows)
     assert warc.audit(first, first).count() == 0
-    hurt = first.where("offset > 0").withColumn("digest", F.when(F.col("offset") == first.agg(F.max("offset")).first()[0], "0").otherwise(F.col("digest")))
-    assert sorted(r.status for r in warc.audit(first, hurt).collect()) == ["changed", "missing"]
 
-
-def test_damaged_records_do_not_hide_later_ones():
-    record = b"WARC/1.1\r\nWARC-Record-ID: <r%d>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
-    data = record % 1 + (record % 2).replace(b"Length: 3", b"Length: 9") + record % 3
-    assert [name for _, _, name, _ in warc.parse_records(data)] == ["r1", "", "r3"]
+    file = next((tmp_path / "a").glob("part-*"))
+    assert gzip.decompress(file.read_bytes()).count(b"WARC/1.1") == 61
+    data = bytearray(file.read_bytes())
+    hit = {rows[3]: 0, rows[20]: 5, rows[40]: rows[40].length // 2, rows[60]: rows[60].length - 1}
+    for row, at in hit.items():
+        data[row.offset + at] ^= 1
+    (tmp_path / "b").mkdir()
+    (tmp_path / "b" / file.name).write_bytes(data)
+    found = warc.audit(first, warc.archive_records(spark, str(tmp_path / "b"))).collect()
+    assert {(r.offset, r.record_id, r.status) for r in found} == {(r.offset, r.record_id, "changed") for r in hit}
+
+
+def test_damage_between_records_spares_the_others():
+    """Records made up for the test; the second and third lose the mark between them."""
+    stored = [gzip.compress(b"WARC/1.1\r\nWARC-Record-ID: <r%d>\r\n\r\nabc" % i, mtime=0) + warc.NO_DATA for i in range(5)]
+    data = bytearray(b"".join(stored))
+    data[len(stored[0]) + len(stored[1]) - 1] ^= 1
+    assert [name for _, _, name in warc.parse_records(bytes(data))] == ["r0", "", "r3", "r4"]
+    assert list(warc.parse_records(b"")) == []
