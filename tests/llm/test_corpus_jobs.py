@@ -284,6 +284,30 @@ def test_a_passage_held_twice(spark):
     assert sorted((r.doc_id, r.begin, r.n_words, r.other_begin) for r in got) == [(1, 0, 80, 50), (1, 150, 80, 50)]
 
 
+def test_a_passage_whose_parts_came_earlier(spark):
+    """Two documents share sixty words, of which earlier ones hold the halves only."""
+    passage = prose(100, 60).split()
+    parts = [" ".join(passage[:32]), " ".join(passage[28:]), " ".join(passage), " ".join(passage)]
+    rows = [(i, f"{prose(101 + i, 50)} {part} {prose(111 + i, 50)}", i) for i, part in enumerate(parts)]
+    every = spark.createDataFrame(rows, "doc_id long, text string, spans int")
+    got = passages.shared_passages(every).collect()
+    assert [(r.doc_id, r.begin, r.n_words, r.other_id, r.other_begin) for r in got] == [(3, 50, 60, 2, 50)]
+    assert {r.doc_id: len(r.text.split()) for r in passages.without_repeats(every).collect()} == {0: 132, 1: 132, 2: 160, 3: 100}
+
+
+def test_passages_with_many_changed_words(spark):
+    """Of passages of a hundred words, at least nine in ten are found with a tenth of the words changed, and most with 15%."""
+    pick, rows = random.Random(7), []
+    for i in range(120):
+        own = prose(1000 + i, 100).split()
+        changed = set(pick.sample(range(100), 10 if i < 60 else 15))
+        other = [f"new{i}x{k}" if k in changed else w for k, w in enumerate(own)]
+        rows += [(2 * i, f"{prose(2000 + i, 40)} {' '.join(own)} {prose(3000 + i, 40)}"), (2 * i + 1, f"{prose(4000 + i, 40)} {' '.join(other)} {prose(5000 + i, 40)}")]
+    found = {r.doc_id for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    shares = [sum(2 * i + 1 in found for i in part) / 60 for part in (range(60), range(60, 120))]
+    assert shares[0] >= 0.9 and shares[1] >= 0.75, shares
+
+
 def test_archive_audit_finds_flipped_bytes(spark, tmp_path):
     """Bytes are flipped in the stored file itself, wherever they lie in a record."""
     pages = spark.createDataFrame([(i, f"http://h/{i}", f"<p>{prose(i, 50)}</p>") for i in range(60)] + [(None, None, None)], "page_id long, url string, html string")
