@@ -149,3 +149,9 @@ def client_name(source: Column | str, full_entities: bool = False) -> Column:
 def at_line(screen_name: Column | str, text: Column | str) -> Column:
     """A search hit rendered as ``@name:text``; NULL when either part is NULL."""
     return F.concat(F.lit("@"), as_column(screen_name), F.lit(":"), as_column(text))
+
+
+def words_of(text: Column | str) -> Column:
+    """The runs of letters, numbers and underscores of a text in order, lower-cased."""
+    runs = F.regexp_extract_all(as_column(text), F.lit(r"([\p{L}\p{N}_]+)"), F.lit(1))
+    return F.transform(runs, F.lower)
