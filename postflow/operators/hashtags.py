@@ -3,10 +3,10 @@
 Each task folds its rows into at most ``k`` counters: counts of a batch
 are added, and when more than ``k`` items hold counters, the (k+1)-th
 largest count is subtracted from all and items at zero or below are
-dropped.  Summaries are mergeable, so adding them up per item over all
-tasks gives estimates that fall short of the true counts by at most
-N/(k+1) in total, N being the number of items seen.  Memory per task is
-bounded by ``k`` plus the distinct items of one Arrow batch.
+dropped.  No more than a (k+1)-th of the rows seen is ever subtracted, so
+adding up the summaries of all tasks gives estimates that fall short of the
+true counts by at most N/(k+1) in total, N being the number of rows.  Where rows
+hold several items each, a task keeps that many times more counters.
 """
 
 from __future__ import annotations
@@ -20,23 +20,25 @@ from pyspark.sql import functions as F
 from ..session import ship_package
 
 
-def _reduce(counts: dict[str, int], k: int) -> dict[str, int]:
+def _reduce(counts: dict[str, int], k: int, most: int) -> tuple[dict[str, int], int]:
+    """``counts`` less what brings them down to ``k`` items, but at most ``most``; and that number."""
     if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {item: c - cut for item, c in counts.items() if c > cut}
+        return counts, 0
+    cut = min(sorted(counts.values(), reverse=True)[k], most)
+    return {item: c - cut for item, c in counts.items() if c > cut}, cut
 
 
 def _summaries(column: str, k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, int] = {}
-        rows = 0
+        rows = lost = 0
         for pdf in batches:
             rows += len(pdf)
             items = pdf[column].explode().dropna()
             for item, c in items.value_counts().items():
                 counts[item] = counts.get(item, 0) + int(c)
-            counts = _reduce(counts, k)
+            counts, cut = _reduce(counts, k, rows // (k + 1) - lost)
+            lost += cut
         items = [*counts.keys(), None]
         yield pd.DataFrame({"item": items, "count": [*counts.values(), rows]})
 
@@ -48,7 +50,7 @@ def frequent_items(df: DataFrame, column: str, k: int = 5000) -> DataFrame:
 
     ``rows`` is the number of input rows, counted in the same pass.  Every
     item whose true count exceeds N/(k+1) appears, and no estimate is above
-    the truth or more than N/(k+1) below it, N being the items seen.
+    the truth or more than N/(k+1) below it, N being the rows.
     """
     ship_package(df.sparkSession)
     parts = df.select(column).mapInPandas(_summaries(column, k), "item string, count bigint")

@@ -198,6 +198,17 @@ def author_activity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def posting_sessions(posts: DataFrame, gap_ms: int) -> DataFrame:
+    """Sessions of ``screen_name``: start, end (last post plus the gap) and distinct ``id``."""
+    out = sessions(posts, "screen_name", "createdAt", "id", gap_ms)
+    return out.select(
+        "screen_name",
+        millis_to_timestamp("start_ms").alias("session_start"),
+        millis_to_timestamp(F.try_add(F.col("end_ms"), F.lit(gap_ms))).alias("session_end"),
+        F.col("count").alias("posts"),
+    )
+
+
 def author_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
     """Each author's posting sessions over the whole topic, split by gaps of ``gap_minutes``.
 
@@ -206,18 +217,11 @@ def author_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) ->
     first and then chained, so one very busy author does not fall into one
     task.  Times outside the years 1 to 9999 are NULL.
     """
-    gap = gap_minutes * 60_000
     posts = parse_records(tables.topic_records(spark, folder), keep=[])
-    events = posts.where(F.col("user.screenName").isNotNull()).select(
+    authored = posts.where(F.col("user.screenName").isNotNull()).select(
         F.col("user.screenName").alias("screen_name"), "id", "createdAt"
     )
-    out = sessions(events, "screen_name", "createdAt", "id", gap)
-    return out.select(
-        "screen_name",
-        millis_to_timestamp("start_ms").alias("session_start"),
-        millis_to_timestamp(F.try_add(F.col("end_ms"), F.lit(gap))).alias("session_end"),
-        F.col("count").alias("posts"),
-    )
+    return posting_sessions(authored, gap_minutes * 60_000)
 
 
 def top_retweeted_posts(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:

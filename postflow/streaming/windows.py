@@ -29,6 +29,7 @@ from ..functions.times import millis_to_timestamp
 from ..operators.records import parse_records
 from ..operators.scoring import with_sentiment
 from ..plans.posts import load_lexicon
+from ..plans.reports import posting_sessions
 from ..schema import RECORD_KEY
 from ..session import ship_package, work_dir
 from ..sources.topic import KafkaTopics, TopicSource, read_topic_stream, table_topic
@@ -41,20 +42,19 @@ ARRIVAL_SKEW = "1 day"
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
-def post_stream(spark: SparkSession, source: TopicSource, lateness: str = LATENESS, event_time: str = "created_ts") -> DataFrame:
-    """Accepted posts of a topic stream with event time ``created_ts``, copies dropped.
+def post_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
+    """Accepted posts of a topic stream with their time ``created_ts``, copies dropped.
 
     Copies of a record share their creation time, so the dedup state on
-    the record key is bounded by the same watermark as the windows.  The
-    watermark follows the column ``event_time``: ``created_ts``, or ``clock``.
+    the record key is bounded by the same watermark as the windows.
     """
     posts = parse_records(read_topic_stream(spark, source), keep=RECORD_KEY + ["timestamp"])
-    return _timed(posts, lateness, event_time, copies=not isinstance(source, KafkaTopics))
+    return _timed(posts, copies=not isinstance(source, KafkaTopics))
 
 
-def _timed(posts: DataFrame, lateness: str, event_time: str, copies: bool) -> DataFrame:
+def _timed(posts: DataFrame, copies: bool) -> DataFrame:
     timed = posts.withColumn("created_ts", millis_to_timestamp("createdAt")).where("created_ts IS NOT NULL")
-    timed = timed.withColumn("clock", F.least("created_ts", "timestamp")).withWatermark(event_time, lateness)
+    timed = timed.withColumn("clock", F.least("created_ts", "timestamp")).withWatermark("clock", LATENESS)
     return timed.dropDuplicatesWithinWatermark(RECORD_KEY) if copies else timed
 
 
@@ -66,7 +66,7 @@ def scored_stream(spark: SparkSession, source: TopicSource, lexicon: S.Lexicon,
     by batch into a folder of ``run``, from which this one reads.
     """
     if lexicon.inline:
-        return with_sentiment(post_stream(spark, source, event_time="clock"), "text", lexicon)
+        return with_sentiment(post_stream(spark, source), "text", lexicon)
     posts = parse_records(read_topic_stream(spark, source), keep=RECORD_KEY + ["timestamp"])
     score = lambda batch: with_sentiment(batch.select(*RECORD_KEY, "timestamp", "createdAt", "text"), "text", lexicon).drop("text")
     write = lambda batch, batch_id: score(batch).write.mode("overwrite").parquet(f"{run}/scored/batch-{batch_id}")
@@ -75,7 +75,7 @@ def scored_stream(spark: SparkSession, source: TopicSource, lexicon: S.Lexicon,
         _finish(ahead)
     schema = "topic string, partition int, offset bigint, timestamp timestamp, createdAt bigint, score int, sentiment string"
     scored = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{run}/scored")
-    return _timed(scored, LATENESS, "clock", copies=True)
+    return _timed(scored, copies=True)
 
 
 def _run_windows(stream: DataFrame, run: str, trigger: dict) -> tuple[str, str]:
@@ -175,39 +175,25 @@ def sentiment_sliding_window_stream(spark: SparkSession, folder: str, trigger: d
     )
 
 
-def author_sessions(posts: DataFrame) -> DataFrame:
-    """Sessions per author: posts chained by gaps under 30 minutes.
+def author_posts(posts: DataFrame) -> DataFrame:
+    """Each author's posts with their times, once within ``LATENESS`` of landing; those without a time in the years 1 to 9999 are left out."""
+    authored = posts.where(F.col("user.screenName").isNotNull() & millis_to_timestamp("createdAt").isNotNull())
+    slim = authored.select(F.col("user.screenName").alias("screen_name"), "id", "createdAt", "_landed").withWatermark("_landed", LATENESS)
+    return slim.dropDuplicatesWithinWatermark(["screen_name", "id", "createdAt"]).drop("_landed")
 
-    Spark joins two events whose windows touch, so the window gap is one
-    millisecond under 30 minutes (creation times are whole milliseconds)
-    and the end is moved back to the last post plus 30 minutes.
-    """
-    authored = posts.where(F.col("user.screenName").isNotNull()).select(
-        F.col("user.screenName").alias("screen_name"), "id", "createdAt", "created_ts"
-    )
-    once = authored.dropDuplicatesWithinWatermark(["screen_name", "id", "createdAt"])
-    gap = f"{SESSION_GAP_MS - 1} milliseconds"
-    return once.groupBy("screen_name", F.session_window("created_ts", gap).alias("session")).agg(
-        F.count("id").alias("posts")
-    )
 
+def author_sessions_stream(spark: SparkSession, folder: str, trigger: dict | None = None, source: TopicSource | None = None) -> DataFrame:
+    """Each author's posting sessions: start, end (last post + 30 min) and distinct posts.
 
-def author_sessions_stream(spark: SparkSession, folder: str, trigger: dict | None = None) -> DataFrame:
-    """Each author's posting sessions: start, end (last post + 30 min) and distinct posts."""
+    The stream keeps the authors' posts, each written once; sessions are read from them.  So a
+    session still grows, or joins another one, when a late post arrives, and a very busy
+    author is split over many tasks.
+    """
     run = work_dir(spark, "sessions")
-    stream = author_sessions(post_stream(spark, table_topic(folder)))
-    out, cp = _run_windows(stream, run, trigger or BOUNDED)
-    state = spark.read.format("statestore").load(cp)
-    held = state.select(
-        _buffers("screen_name string, session struct<start:timestamp,end:timestamp>, posts bigint").alias("v")
-    ).select("v.*")
-    rows = spark.read.schema(stream.schema).parquet(out).unionByName(held)
-    return rows.select(
-        "screen_name",
-        F.col("session.start").alias("session_start"),
-        (F.col("session.end") + F.expr("INTERVAL 1 MILLISECOND")).alias("session_end"),
-        "posts",
-    )
+    records = with_landing_time(read_topic_stream(spark, source or table_topic(folder)))
+    stream = author_posts(parse_records(records, keep=["_landed"]))
+    out, _ = _run_windows(stream, run, trigger or BOUNDED)
+    return posting_sessions(spark.read.schema(stream.schema).parquet(out), SESSION_GAP_MS)
 
 
 # First delivery of each post -------------------------------------------------

@@ -232,3 +232,14 @@ def test_score_matches_formula(spark, small_lexicon, words):
     want = sum(weights.get(t, 0) for t in text.split(" ") if t)
     df = spark.createDataFrame([(text,)], "text string")
     assert with_score(df, "text", lex).first().score == want
+
+
+def test_frequent_items_are_exact_to_a_share_of_the_rows(spark):
+    """Rows of 40 items each, most of them rare."""
+    from postflow.operators.hashtags import frequent_items
+
+    rows = [(["often"] * (i % 4 == 0) + [f"{i}-{j}" for j in range(39)] + [f"some{i % 50}"],) for i in range(4000)]
+    found = {r["item"]: r for r in frequent_items(spark.createDataFrame(rows, "tags array<string>"), "tags", 99).collect()}
+    assert found["often"]["rows"] == 4000
+    assert 1000 - 40 <= found["often"]["count"] <= 1000
+    assert all(80 - 40 <= found[f"some{i}"]["count"] <= 80 for i in range(50))

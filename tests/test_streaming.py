@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections import Counter, defaultdict
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from postflow.plans import enrich as E
 from postflow.plans import posts as P
-from postflow.schema import ENRICHED_COLUMNS
+from postflow.schema import ENRICHED_COLUMNS, RECORD_SCHEMA
 from postflow.sinks import jdbc
 from postflow.sources import tables
-from postflow.sources.topic import read_topic, table_topic
+from postflow.sources.topic import TopicFolder, read_topic, table_topic
 from postflow.streaming import jobs, windows
 from tests import reference as R
 from tests.conftest import assert_same_rows, spark_rows
@@ -105,6 +106,20 @@ def test_author_sessions(spark, sf01):
     assert_same_rows(spark_rows(windows.author_sessions_stream(spark, sf01)), want)
 
 
+def test_author_sessions_of_posts_in_any_order(spark, tmp_path):
+    """A made-up post from the future comes first, the post between two sessions last; one post has two times."""
+    minutes = lambda n: 1_772_712_000_000 + n * 60_000
+    sent = [(9, minutes(60 * 24 * 400)), (1, minutes(0)), (2, minutes(50)), (2, minutes(55)), (1, minutes(0)), (3, minutes(25))]
+    for offset, (post_id, created) in enumerate(sent):
+        value = json.dumps({"createdAt": created, "id": post_id, "text": "x", "user": {"screenName": "ann"}}).encode()
+        row = (None, value, "t", 0, offset, R.utc(minutes(90)), 0)
+        spark.createDataFrame([row], RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "topic_records.parquet"))
+    source = TopicFolder(str(tmp_path), "topic_records.parquet", files_per_trigger=1)
+    found = {tuple(r) for r in windows.author_sessions_stream(spark, str(tmp_path), source=source).collect()}
+    session = lambda first, last, posts: ("ann", R.utc(minutes(first)), R.utc(minutes(last) + GAP), posts)
+    assert found == {session(0, 55, 3), session(60 * 24 * 400, 60 * 24 * 400, 1)}
+
+
 def test_stream_dedupe_keeps_first_record(spark, odd):
     first = {}
     for r, p in R.accepted(odd):
