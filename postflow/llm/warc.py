@@ -27,8 +27,9 @@ RECORD_END = "\r\n\r\n"
 NO_DATA = gzip.compress(b"", mtime=0)
 RECORDS_IN_FILE = 2000
 FILE_GROUPS = 1024
-#: Levels of the tree from the top, each with the columns that name a node.
-LEVELS = (("group",), ("group", "file"), ("group", "file", "mib"), ("group", "file", "mib", "range"))
+#: Levels of the tree from the root, each with the columns that name a node, and those that name a record.
+LEVELS = ((), ("group",), ("group", "file"), ("group", "file", "mib"), ("group", "file", "mib", "range"))
+RECORD = (*LEVELS[-1], "offset")
 NAME = re.compile(rb"\r\nWARC-Record-ID: *<?([^\r\n>]*)", re.IGNORECASE)
 
 
@@ -106,39 +107,47 @@ def _hashed(children: DataFrame, node: tuple[str, ...], child: Column) -> DataFr
 
 
 def hash_tree(records: DataFrame) -> list[DataFrame]:
-    """The levels of one replica's tree from the top, and its records last."""
-    placed = records.withColumns(
+    """The levels of one replica's tree from the root, and its records last; each is written once and made from the one below."""
+    placed = records.select("file", "offset", "length", "record_id", "digest").withColumns(
         {
             "group": F.pmod(F.xxhash64("file"), F.lit(FILE_GROUPS)),
             "mib": F.shiftright("offset", 20),
             "range": F.shiftright("offset", 16),
         }
     )
-    levels, below = [placed], F.col("offset")
-    for node in reversed(LEVELS):
-        levels.insert(0, _hashed(levels[0], node, below))
-        below = F.col(node[-1])
+    levels = [staged(placed, "archive-audit")]
+    for node, child in zip(reversed(LEVELS), reversed(RECORD), strict=True):
+        levels.insert(0, staged(_hashed(levels[0], node, F.col(child)), "archive-audit"))
     return levels
 
 
+def _differing(first: DataFrame, second: DataFrame, node: tuple[str, ...]) -> DataFrame:
+    """Nodes whose hashes differ, with the other columns of both sides."""
+    named = lambda x, side: x.select(*node, *(F.col(c).alias(f"{side}_{c}") for c in x.columns if c not in node))
+    both = named(first, "first").join(named(second, "second"), list(node), "full_outer")
+    return both.where(~F.col("first_digest").eqNullSafe(F.col("second_digest")))
+
+
 def audit(first: DataFrame, second: DataFrame) -> DataFrame:
     """Records of two replicas that differ, from tables as ``archive_records`` gives them.
 
     ``status`` says of the second replica that the record at this place is
     ``changed`` (damaged ones are), ``missing`` or ``extra``.  Equal or empty archives give no
-    rows.  Records are told apart by their place, so one that changed its length
+    rows, after a look at their roots alone.  Records are told apart by their place, so one that changed its length
     moves those after it in its file.  A place that is listed twice, as no archive has it, is compared with
     each copy.
     """
-    one, two = (hash_tree(staged(r.select("file", "offset", "length", "record_id", "digest"), "archive-audit")) for r in (first, second))
-    differing = None
-    for node, a, b in zip((*LEVELS, ("group", "file", "mib", "range", "offset")), one, two, strict=True):
-        if differing is not None:
-            a, b = (x.join(differing, differing.columns, "left_semi") for x in (a, b))
-        named = lambda x, side: x.select(*node, *(F.col(c).alias(f"{side}_{c}") for c in x.columns if c not in node))
-        both = named(a, "first").join(named(b, "second"), list(node), "full_outer")
-        both = both.where(~F.col("first_digest").eqNullSafe(F.col("second_digest")))
-        differing = both.select(*node)
+    one, two = hash_tree(first), hash_tree(second)
+    if one[0].first() == two[0].first():
+        one[-1], two[-1] = one[-1].limit(0), two[-1].limit(0)
+    else:
+        within = None
+        for level, node in enumerate((*LEVELS, RECORD)[1:], 1):
+            if within is not None:
+                one[level], two[level] = (x.join(within, within.columns, "left_semi") for x in (one[level], two[level]))
+            if node != RECORD:
+                within = staged(_differing(one[level], two[level], node).select(*node), "archive-audit")
+    both = _differing(one[-1], two[-1], RECORD)
     status = F.when(F.col("second_digest").isNull(), "missing").when(F.col("first_digest").isNull(), "extra").otherwise("changed")
     either = lambda c: F.coalesce(f"first_{c}", f"second_{c}").alias(c)
     return both.select("file", "offset", either("length"), F.coalesce(F.nullif("first_record_id", F.lit("")), "second_record_id").alias("record_id"), status.alias("status"), "first_digest", "second_digest")

@@ -329,6 +329,22 @@ def test_archive_audit_finds_flipped_bytes(spark, tmp_path):
     assert {(r.offset, r.record_id, r.status) for r in found} == {(r.offset, r.record_id, "changed") for r in hit}
 
 
+def test_archive_audit_equals_a_comparison_of_all_records(spark):
+    """Listings made up for the test: records of 40 files, of which one replica lacks, adds and changes some."""
+    pick = random.Random(5)
+    places = [(f"f{i % 40}", pick.randrange(1 << 22)) for i in range(3000)]
+    first = {place: (100, f"r{i}", f"{i}") for i, place in enumerate(places)}
+    second = dict(first)
+    for place in pick.sample(sorted(first), 30):
+        del second[place]
+    second |= {("f3", 1 << 30): (5, "new", "x"), ("other", 0): (5, "new", "x")}
+    second |= {place: (100, "", "damaged") for place in pick.sample(sorted(second), 30)}
+    listing = lambda records: spark.createDataFrame([(*p, *r) for p, r in records.items()], "file string, offset long, length long, record_id string, digest string")
+    found = {(r.file, r.offset, r.status) for r in warc.audit(listing(first), listing(second)).collect()}
+    status = lambda p: "missing" if p not in second else "extra" if p not in first else "changed"
+    assert found == {(*p, status(p)) for p in first.keys() | second.keys() if first.get(p) != second.get(p)}
+
+
 def test_damage_between_records_spares_the_others():
     """Records made up for the test; the second and third lose the mark between them."""
     stored = [gzip.compress(b"WARC/1.1\r\nWARC-Record-ID: <r%d>\r\n\r\nabc" % i, mtime=0) + warc.NO_DATA for i in range(5)]
