@@ -11,6 +11,7 @@ of them are derived anew until each has its own.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from postflow.llm.quality import bind
 from postflow.llm.staging import read_table, staged
 
+#: Setting that holds the secret key; only with the same key do later runs give the same surrogates.
+KEY = "spark.postflow.surrogates.key"
+
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Госпожа")
 MALE_TITLES = ("Mr", "Mister", "Herr", "Monsieur", "Señor", "Господин")
 FEMALE_NAMES = ("Anna", "Maria", "Mary", "Elizabeth", "Jennifer", "Linda", "Susan", "Sarah", "Emma", "Julia", "Laura", "Sophie", "Camille", "Carmen", "Lucía", "Ursula", "Анна", "Мария", "Ольга")
@@ -204,6 +208,13 @@ def hide_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     return joined.select(*(new.alias(c) if c == "text" else docs[c] for c in docs.columns))
 
 
-def private_documents(spark: SparkSession, folder: str, secret: str = "documents") -> DataFrame:
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret key of the session; a random one, kept until the session ends, where none is set."""
+    if not spark.conf.get(KEY, None):
+        spark.conf.set(KEY, secrets.token_hex(32))
+    return spark.conf.get(KEY)
+
+
+def private_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with surrogates for personal data."""
-    return hide_personal_data(read_table(spark, folder, "documents"), secret)
+    return hide_personal_data(read_table(spark, folder, "documents"), surrogate_key(spark))

@@ -308,6 +308,16 @@ def test_passages_with_many_changed_words(spark):
     assert shares[0] >= 0.9 and shares[1] >= 0.75, shares
 
 
+def test_surrogates_have_a_secret_key_by_default(spark):
+    made = privacy.surrogate_key(spark)
+    try:
+        assert len(made) == 64 and privacy.surrogate_key(spark) == made
+        spark.conf.set(privacy.KEY, "chosen")
+        assert privacy.surrogate_key(spark) == "chosen"
+    finally:
+        spark.conf.unset(privacy.KEY)
+
+
 def test_archive_audit_finds_flipped_bytes(spark, tmp_path):
     """Bytes are flipped in the stored file itself, wherever they lie in a record."""
     pages = spark.createDataFrame([(i, f"http://h/{i}", f"<p>{prose(i, 50)}</p>") for i in range(60)] + [(None, None, None)], "page_id long, url string, html string")
