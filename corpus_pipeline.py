@@ -38,7 +38,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Personal data replaced by surrogates."""
-    return _with_length(privacy.hide_personal_data(docs, spark.conf.get("spark.postflow.surrogates.key", "documents")))
+    return _with_length(privacy.hide_personal_data(docs, privacy.surrogate_key(spark)))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
