@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import matches_phrase, mentions_word
+from .scoring import fits
 
 # Largest number of tracked phrases compiled into one matching expression.
 MAX_INLINE_TERMS = 5_000
+# Largest number of their alternatives that are sent to every executor; more are matched by shuffle.
+MAX_BROADCAST_ALTERNATIVES = 200_000
 
 
 def keep_mentions(df: DataFrame, keyword: str, text: str = "text") -> DataFrame:
@@ -81,22 +84,29 @@ def _holds(lowered: Column, keys: Column, word: Column) -> Column:
     return F.when(word.rlike(BETWEEN_RUNS), signs).otherwise(F.array_contains(keys, word))
 
 
-def term_matches_by_join(df: DataFrame, terms: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def term_matches_by_join(
+    df: DataFrame, terms: DataFrame, text: str = "text", keep: list[str] | None = None, max_broadcast: int = MAX_BROADCAST_ALTERNATIVES
+) -> DataFrame:
     """Match rows against a term table of any size; one row per distinct (``keep``, term_id).
 
     Every alternative is looked up by the one of its runs or signs that the
     fewest texts hold, so a phrase meets only texts that have its rarest word.
     The other words are then checked in place.
+
+    Spark takes a table of words for as small as the texts they come from, so
+    the way of each join is set here: texts are never broadcast.
     """
     keep = keep or ["id"]
     lowered = df.where(F.col(text).isNotNull()).select(*keep, F.lower(F.col(text)).alias("_lower_text")).distinct()
     texts = lowered.withColumn("_keys", _keys(F.col("_lower_text")))
-    alts = _alternatives(terms).groupBy("words").agg(F.collect_set("term_id").alias("_terms"))
+    alts = _alternatives(terms)
+    sent = F.broadcast if fits(alts, max_broadcast) else lambda phrases: phrases.hint("merge")
+    alts = alts.groupBy("words").agg(F.collect_set("term_id").alias("_terms"))
     keyed = alts.select("words", "_terms", F.explode(_keys(F.array_join("words", " "))).alias("_key"))
     held = texts.select(F.explode("_keys").alias("_key")).groupBy("_key").agg(F.count(F.lit(1)).alias("_texts"))
-    rarest = keyed.join(held, "_key").groupBy("words").agg(
+    rarest = held.join(sent(keyed), "_key").groupBy("words").agg(
         F.min(F.struct("_texts", "_key"))["_key"].alias("_key"), F.first("_terms").alias("_terms")
     )
-    met = texts.select("*", F.explode("_keys").alias("_key")).join(rarest, "_key")
+    met = texts.select("*", F.explode("_keys").alias("_key")).join(sent(rarest), "_key")
     hits = met.where(F.forall("words", lambda word: _holds(F.col("_lower_text"), F.col("_keys"), word)))
     return hits.select(*keep, F.explode("_terms").alias("term_id")).distinct()

@@ -21,6 +21,15 @@ def test_phrases_match_alike_however_many_there_are(spark):
     assert (0, 0) in joined and (3, 1) not in {(i, t) for i, t in joined if texts[i] == "a:)b"}
 
 
+def test_phrases_are_sent_to_the_texts_and_texts_are_never_broadcast(spark, sf001):
+    texts, terms = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("posts", "track_terms_large"))
+    sent, shuffled = (term_matches_by_join(texts, terms, max_broadcast=n) for n in (1_000_000, 0))
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan(sent) and "BuildLeft" not in plan(sent)
+    assert "Broadcast" not in plan(shuffled)
+    assert sorted(sent.collect()) == sorted(shuffled.collect())
+
+
 def test_large_phrase_table_matches_each_phrase_as_alone(spark, sf001):
     found = posts.keyword_track_large_terms(spark, sf001)
     terms = spark.read.parquet(f"{sf001}/track_terms_large.parquet").where("active AND term_id % 97 = 0")
