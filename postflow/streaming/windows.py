@@ -16,13 +16,11 @@ through Spark's state data source -- the complete result for the input.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import sentiment as S
 from ..functions.times import millis_to_timestamp
@@ -31,14 +29,12 @@ from ..operators.scoring import with_sentiment
 from ..plans.posts import load_lexicon
 from ..plans.reports import posting_sessions
 from ..schema import RECORD_KEY
-from ..session import ship_package, work_dir
+from ..session import work_dir
 from ..sources.topic import KafkaTopics, TopicSource, read_topic_stream, table_topic
 from .jobs import BOUNDED, _finish, with_landing_time
 
 LATENESS = "4 days"
 LATENESS_MS = 4 * 24 * 3600 * 1000
-# Files reach the job up to this much out of the order in which they were written.
-ARRIVAL_SKEW = "1 day"
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
@@ -198,75 +194,42 @@ def author_sessions_stream(spark: SparkSession, folder: str, trigger: dict | Non
 
 # First delivery of each post -------------------------------------------------
 
-_FIRST_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("createdAt", T.LongType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("screen_name", T.StringType()),
-        T.StructField("retweetCount", T.IntegerType()),
-    ]
-)
-_SEEN_SCHEMA = T.StructType([T.StructField("landed_ms", T.LongType())])
-
-
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a post's earliest record the first time the post is seen; remember it for four days after it landed."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["ts_us", "partition", "offset"], kind="stable").iloc[0]
-    landed = int(rows["landed_ms"].max())
-    state.update((landed,))
-    state.setTimeoutTimestamp(landed + LATENESS_MS + 1)
-    yield pd.DataFrame(
-        {
-            "id": [int(first["id"])],
-            "createdAt": [first["createdAt"]],
-            "text": [first["text"]],
-            "screen_name": [first["screen_name"]],
-            "retweetCount": [first["retweetCount"]],
-        }
-    ).astype({"createdAt": "Int64", "retweetCount": "Int32"})
-
-
-def first_deliveries(posts: DataFrame) -> DataFrame:
-    """One row per post id from its first record; re-sends within four days are dropped.
-
-    State per post id holds one number and times out four days after the
-    post landed, so it stays bounded by the watermark on ``_landed``.  Records
+_FIRST_FIELDS = "id bigint, createdAt bigint, text string, screen_name string, retweetCount int"
+
+
+def _write_first(out: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes each post's earliest record, unless an earlier batch has the post."""
+    late = F.expr(f"INTERVAL {LATENESS_MS // 3_600_000} HOURS")
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        posts = parse_records(records, keep=[*RECORD_KEY, "timestamp", "_landed"]).where("id IS NOT NULL")
+        post = F.struct("createdAt", "text", F.col("user.screenName").alias("screen_name"), "retweetCount")
+        first = posts.groupBy("id").agg(F.min_by(post, F.struct("timestamp", "partition", "offset")).alias("post"), F.max("_landed").alias("landed"))
+        if batch_id:
+            watermark = records.agg(F.min("_landed") - late).first()[0]
+            written = records.sparkSession.read.schema(f"{_FIRST_FIELDS}, landed timestamp, batch bigint").parquet(out)
+            # The batch itself is there already if it runs again after a crash.
+            seen = written.where((F.col("batch") < batch_id) & (F.col("landed") >= F.lit(watermark))).select(F.col("id").alias("_id"), F.col("landed").alias("_seen"))
+            first = first.join(seen, (F.col("id") == F.col("_id")) & (F.col("landed") <= F.col("_seen") + late), "left_anti")
+        first.select("id", "post.*", "landed").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    return write
+
+
+def start_first_deliveries(records: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Write one row per post id from its first record to ``out``; re-sends within four days are dropped.
+
+    What was written is also what the stream remembers.  A batch reads no more
+    of it than the ids that landed up to four days before its own records, and
+    a batch that runs again writes the same rows in the same place.  Records
     may come in any order of their own times.
     """
-    ship_package(posts.sparkSession)
-    slim = posts.where(F.col("id").isNotNull()).select(
-        "id",
-        "createdAt",
-        "text",
-        F.col("user.screenName").alias("screen_name"),
-        "retweetCount",
-        "_landed",
-        F.unix_millis("_landed").alias("landed_ms"),
-        F.unix_micros("timestamp").alias("ts_us"),
-        "partition",
-        "offset",
-    )
-    return (
-        slim.withWatermark("_landed", ARRIVAL_SKEW)
-        .groupBy("id")
-        .applyInPandasWithState(
-            _first_delivery, _FIRST_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
+    return records.writeStream.foreachBatch(_write_first(out)).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def stream_dedupe_posts(spark: SparkSession, folder: str, trigger: dict | None = None, source: TopicSource | None = None) -> DataFrame:
     """Each post once, from its first record, with dedup state bounded by a watermark."""
     run = work_dir(spark, "dedupe")
     records = with_landing_time(read_topic_stream(spark, source or table_topic(folder)))
-    stream = first_deliveries(parse_records(records, keep=[*RECORD_KEY, "timestamp", "_landed"]))
-    out, _ = _run_windows(stream, run, trigger or BOUNDED)
-    return spark.read.schema(_FIRST_SCHEMA).parquet(out)
-
+    _finish(start_first_deliveries(records, f"{run}/posts", f"{run}/checkpoint", trigger or BOUNDED))
+    return spark.read.schema(f"{_FIRST_FIELDS}, batch bigint").parquet(f"{run}/posts").drop("batch")

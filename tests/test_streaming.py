@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import uuid
@@ -135,6 +136,22 @@ def test_stream_dedupe_keeps_first_record(spark, odd):
     assert_same_rows(spark_rows(windows.stream_dedupe_posts(spark, odd)), want)
 
 
+def test_stream_dedupe_over_batches_and_replays(spark, tmp_path):
+    """Made-up posts land in three batches; one is sent again after a day, one after ten days; the second batch runs twice."""
+    day = lambda n: dt.datetime(2026, 3, 1) + dt.timedelta(days=n)
+    posts = [(0, 0, 1, 5), (0, 0, 1, 3), (0, 0, 2, 1), (1, 1, 1, 0), (1, 1, 3, 0), (2, 10, 2, 0), (2, 10, 3, 9)]
+    rows = [
+        (batch, (None, json.dumps({"createdAt": 1, "id": i, "text": f"{batch}-{offset}"}).encode(), "t", 0, offset, day(landed), 0))
+        for batch, landed, i, offset in posts
+    ]
+    write = windows._write_first(str(tmp_path / "posts"))
+    for batch in (0, 1, 1, 2):
+        records = spark.createDataFrame([r[1] for r in rows if r[0] == batch], RECORD_SCHEMA)
+        write(records.withColumn("_landed", F.col("timestamp")), batch)
+    found = spark.read.parquet(str(tmp_path / "posts")).select("batch", "id", "text").collect()
+    assert sorted(map(tuple, found)) == [(0, 1, "0-3"), (0, 2, "0-1"), (1, 3, "1-0"), (2, 2, "2-0"), (2, 3, "2-9")]
+
+
 def test_enriched_stream_equals_batch(spark, odd):
     """The streamed enrichment equals the batch enrichment of the distinct accepted records."""
     from postflow.operators.records import parse_records
