@@ -106,7 +106,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, block: int = BL
                 row, ids, scores = Block(*there).top(*wanted, k)
                 yield pa.RecordBatch.from_arrays([pa.array(wanted[0][row]), pa.array(ids), pa.array(scores)], ["query_id", "vec_id", "score"])
 
-    pairs = rows.join(sent, ["width", "block"]).select("rows", "asked")
+    # Spark takes the copies for as small as the queries before they were copied, and would broadcast them.
+    pairs = rows.join(sent.hint("merge"), ["width", "block"]).select("rows", "asked")
     best = map_batches(pairs, run, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -228,6 +228,14 @@ def test_best_products_are_exact(spark):
     assert topk.top_products(table.limit(0), table.limit(0), 5).count() == 0
 
 
+def test_query_vectors_are_never_broadcast_with_their_copies(spark, tmp_path):
+    spark.range(50).selectExpr("id AS vec_id", "array(id, 1L) AS vector").write.parquet(str(tmp_path / "vectors"))
+    table = spark.read.parquet(str(tmp_path / "vectors"))
+    found = topk.top_products(table, table.where("vec_id % 10 = 0"), 1, block=4)
+    assert {(r.query_id, r.vec_id) for r in found.collect()} == {(i, 49) for i in range(10, 50, 10)} | {(0, 1)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_copies_are_classed(spark, docs, none):
     base = prose(50, 200).split()
     change = lambda at: " ".join("changed" if i in at else w for i, w in enumerate(base))
