@@ -9,10 +9,10 @@ all samples, then exactly, and what is similar enough is linked.  A class is
 all that links connect.
 
 Texts with the same words are one text here from the start, so thousands of
-copies cost one comparison at most.  A band's members are compared with one of
-them, its head, which mostly brings them into one class.  A band that stays
-divided is split by further samples until its parts are small enough to compare
-all pairs.
+copies cost one comparison at most.  All pairs of a small band are compared.  A
+larger band's members are first compared with one of them, its head, which
+mostly brings them into one class; those left outside it are then compared
+exactly with all members of other classes.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +48,8 @@ RUNS_AT_ONCE = 32_000
 SPREAD = 0.25
 #: Bands of so few members have all their pairs compared.
 SMALL = 8
-#: Finer bands that a member of a larger one is dealt to, the further samples that each holds, and how often this is done.
-SPLITS = 6
-FURTHER = 8
-TIMES = 2
+#: Bytes of the texts that one task compares with each other; larger bands are dealt to several.
+BLOCK = 8_000_000
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes | None]]:
@@ -138,7 +138,7 @@ def _drawn(runs: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> np.ndar
 
 
 def sample_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id``, the digest of its words and its samples; both NULL for a text without words."""
+    """``doc_id``, ``n_bytes`` of its text, the digest of its words and its samples; both NULL for a text without words."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +148,10 @@ def sample_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             drawn = samples(runs, times * shared.value[_bucket(runs)], counts[has])
             ends = np.concatenate([[0], np.cumsum(np.where(counts > 0, SAMPLES, 0))]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(drawn.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digests, pa.binary()), lists], ["doc_id", "digest", "samples"])
+            sizes = pc.binary_length(batch.column("text")).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, pa.array(digests, pa.binary()), lists], ["doc_id", "n_bytes", "digest", "samples"])
 
-    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, digest binary, samples array<int>")
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, n_bytes long, digest binary, samples array<int>")
 
 
 def compare(pairs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -177,53 +178,113 @@ def compare(pairs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def _small_groups(members: DataFrame) -> DataFrame:
-    """All pairs of different classes in bands of at most ``SMALL`` members."""
-    listed = members.groupBy("band").agg(F.collect_list(F.struct("id", "class")).alias("all"))
-    one = listed.select("all", F.explode("all").alias("one"))
-    both = one.select("one", F.explode(F.filter("all", lambda m: m["class"] > F.col("one.class"))).alias("two"))
-    return both.select(F.col("one.id").alias("a"), F.col("two.id").alias("b"))
+    """All pairs in bands of at most ``SMALL`` members."""
+    one = members.groupBy("band").agg(F.collect_list("id").alias("all")).select("all", F.explode("all").alias("a"))
+    return one.select("a", F.explode(F.filter("all", lambda b: b > F.col("a"))).alias("b"))
 
 
-def _split(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each member in ``SPLITS`` finer bands, which also hold ``FURTHER`` other samples; ``at`` says which."""
-    places = [F.pmod(F.col("at") + F.lit(k + 1), F.lit(SAMPLES // FURTHER)) for k in range(SPLITS)]
-    finer = F.array(*(F.struct(p.alias("at"), F.xxhash64("band", p, F.slice("samples", p * FURTHER + 1, F.lit(FURTHER))).alias("band")) for p in places))
-    return members.join(texts.select("id", "samples"), "id").select("id", F.explode(finer).alias("finer")).select("id", "finer.*")
+def _joined(ids: np.ndarray, classes: np.ndarray, leads: np.ndarray, counts: np.ndarray, runs: np.ndarray, weights: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links that join the classes of all similar texts of which one leads; ``runs`` and ``weights`` are those of the texts in turn."""
+    has = counts > 0
+    ids, leads, counts = ids[has], leads[has], counts[has]
+    label = np.unique(classes[has], return_inverse=True)[1]
+    names, codes = np.unique(runs, return_inverse=True)
+    ends = np.cumsum(counts)
+    starts, links, held = ends - counts, [], np.zeros(len(names))
+    total = np.add.reduceat(weights, starts) if len(ids) else weights
+    for i in np.flatnonzero(leads):
+        other = label != label[i]
+        if not other.any():
+            break
+        own = slice(starts[i], ends[i])
+        held[codes[own]] = weights[own]
+        common = np.add.reduceat(np.minimum(held[codes], weights), starts)
+        held[codes[own]] = 0
+        similar = np.flatnonzero(other & (common / np.maximum(total[i] + total - common, 1e-9) >= similarity))
+        found, first = np.unique(label[similar], return_index=True)
+        links += [(ids[i], ids[j]) for j in similar[first]]
+        label[np.isin(label, found)] = label[i]
+    return links
+
+
+def group_links(members: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` that join the classes of similar texts in each ``group``.
+
+    ``members`` has ``group``, ``id``, ``class``, ``leads`` and ``text``; texts
+    that lead are compared with all others of their group.  A link is given for
+    each class that a text joins, not for each similar pair.
+    """
+    shared = members.sparkSession.sparkContext.broadcast(weights)
+
+    def links(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        found = np.array(_joined(*(np.concatenate(x) for x in zip(*parts, strict=True)), similarity), np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(found.min(axis=1)), pa.array(found.max(axis=1))], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, parts = None, []
+        for batch in text_slices(batches):
+            runs, times, _, counts, _ = _shingles(batch.column("text"))
+            values = times * shared.value[_bucket(runs)].astype(float)
+            groups, ids, classes, leads = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("group", "id", "class", "leads"))
+            ends = np.concatenate([[0], np.cumsum(counts)])
+            cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), batch.num_rows]
+            for a, b in pairwise(cuts):
+                if parts and groups[a] != group:
+                    yield links(parts)
+                    parts = []
+                group, own = groups[a], slice(ends[a], ends[b])
+                parts.append((ids[a:b], classes[a:b], leads[a:b], counts[a:b], runs[own], values[own]))
+        if parts:
+            yield links(parts)
+
+    together = members.select("group", "id", "class", "leads", "text").repartition("group").sortWithinPartitions("group", "id")
+    return map_batches(together, run, "a long, b long").distinct()
+
+
+def _divided(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of larger bands that ``links`` leave in several classes, dealt to groups of about ``BLOCK`` bytes.
+
+    Members outside the class of their band's head lead.  Together with the
+    others they fit one group for most bands; in a larger band each block of
+    them meets each block of all members.
+    """
+    classes = staged(components(links), "near-copies")
+    of_head = classes.select(F.col("id").alias("head"), F.col("component").alias("main"))
+    known = members.join(classes, "id", "left").join(of_head, "head", "left")
+    known = known.select("id", "band", "n_bytes", F.coalesce("component", "id").alias("class"), F.coalesce("main", "head").alias("main"))
+    known = staged(known.withColumn("leads", F.col("class") != F.col("main")), "near-copies")
+    blocks = lambda size: F.ceil(F.sum(size) / BLOCK).cast("int")
+    bands = known.groupBy("band").agg(blocks("n_bytes").alias("all"), blocks(F.when(F.col("leads"), F.col("n_bytes"))).alias("leading"))
+    dealt = known.join(bands.where("leading > 0"), "band")
+    block, leading = F.pmod(F.xxhash64("id"), F.col("all")).cast("int"), F.pmod(F.xxhash64("id", F.lit(1)), F.col("leading")).cast("int")
+    met = F.transform(F.sequence(F.lit(0), F.col("leading") - 1), lambda i: F.struct(i.alias("i"), block.alias("j")))
+    led = F.transform(F.sequence(F.lit(0), F.col("all") - 1), lambda j: F.struct(leading.alias("i"), j.alias("j")))
+    places = F.explode(F.when(F.col("leads"), F.array_union(met, led)).otherwise(met)).alias("place")
+    dealt = dealt.select("id", "band", "class", "leads", leading.alias("own"), places)
+    return dealt.select(F.xxhash64("band", "place.i", "place.j").alias("group"), "id", "class", (F.col("leads") & (F.col("own") == F.col("place.i"))).alias("leads"))
 
 
 def band_links(docs: DataFrame, texts: DataFrame, dealt: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
     """Links ``a``, ``b`` that connect the similar texts among those that share a band.
 
-    ``dealt`` has ``id``, ``band`` and ``at``, the place of the band's last samples.
-    In each round a band's members are compared with its head, and all with
-    each other where they are few.  A larger band whose members are still in
-    different classes, such as one of texts made from a common template, is
-    dealt into finer bands for the next round.  Each text is in several of them,
-    of which similar texts mostly share one, while less similar ones part.  So the pairs grow with the members, not with their square.
+    ``dealt`` has ``id``, ``band`` and ``n_bytes``, the size of the text.  A
+    band's members are compared with its head, and all with each other where
+    they are few.  Whatever is still in different classes of a larger band,
+    such as texts made from a common template, is compared exactly.
     """
     samples_of = lambda name: texts.select(F.col("id").alias(name), F.col("samples").alias(f"samples_{name}"))
     agree = F.aggregate(F.zip_with("samples_a", "samples_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
     text = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    links = compared = docs.sparkSession.createDataFrame([], "a long, b long")
-    classes = None
-    for _ in range(TIMES + 1):
-        members = dealt if classes is None else dealt.join(classes, "id", "left")
-        members = members.select("id", "at", "band", F.col("id").alias("class") if classes is None else F.coalesce("component", "id").alias("class"))
-        sizes = members.groupBy("band").agg(F.count("*").alias("size"), F.min(F.struct("id", "class")).alias("head"), F.min("class").alias("low"), F.max("class").alias("high"))
-        members = staged(members.join(sizes.where("low < high").drop("low", "high"), "band"), "near-copies")
-        if members.isEmpty():
-            return links
-        few = F.col("size") <= SMALL
-        pairs = members.where(~few & (F.col("class") != F.col("head.class"))).select(F.col("id").alias("a"), F.col("head.id").alias("b"))
-        pairs = pairs.unionByName(_small_groups(members.where(few))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        pairs = pairs.distinct().join(compared, ["a", "b"], "left_anti")
-        pairs = staged(pairs.join(samples_of("a"), "a").join(samples_of("b"), "b").where(agree >= LEAST_AGREEMENT * SAMPLES).select("a", "b"), "near-copies")
-        found = compare(pairs.join(text("a"), "a").join(text("b"), "b"), weights)
-        links = links.unionByName(staged(found.where(F.col("similarity") >= similarity).select("a", "b"), "near-copies"))
-        compared = compared.unionByName(pairs)
-        classes = components(links)
-        dealt = _split(members.where(~few), texts)
-    return links
+    sizes = dealt.groupBy("band").agg(F.count("*").alias("size"), F.min("id").alias("head")).where("size > 1")
+    members = staged(dealt.join(sizes, "band"), "near-copies")
+    few = F.col("size") <= SMALL
+    pairs = members.where(~few & (F.col("id") != F.col("head"))).select(F.col("head").alias("a"), F.col("id").alias("b"))
+    pairs = pairs.unionByName(_small_groups(members.where(few))).distinct()
+    pairs = pairs.join(samples_of("a"), "a").join(samples_of("b"), "b").where(agree >= LEAST_AGREEMENT * SAMPLES).select("a", "b")
+    found = compare(pairs.join(text("a"), "a").join(text("b"), "b"), weights)
+    links = staged(found.where(F.col("similarity") >= similarity).select("a", "b"), "near-copies")
+    left = _divided(members.where(~few), links).join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
+    return links.unionByName(staged(group_links(left, weights, similarity), "near-copies"))
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -234,11 +295,11 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """
     weights = run_weights(docs)
     drawn = staged(sample_documents(docs, weights), "near-copies")
-    texts = drawn.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("samples").alias("samples"))
+    texts = drawn.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("samples").alias("samples"), F.max("n_bytes").alias("n_bytes"))
     texts = staged(texts, "near-copies")
 
     bands = F.array(*(F.xxhash64(F.lit(i), F.slice("samples", i * BAND + 1, BAND)) for i in range(SAMPLES // BAND)))
-    links = band_links(docs, texts, texts.select("id", F.posexplode(bands).alias("place", "band")).select("id", (F.col("place") * BAND / FURTHER).cast("int").alias("at"), "band"), weights, similarity)
+    links = band_links(docs, texts, texts.select("id", "n_bytes", F.explode(bands).alias("band")), weights, similarity)
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
     classes = texts.select("digest", "id").join(components(links), "id", "left").join(degree, "id", "left")
     classes = classes.select("digest", F.coalesce("component", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))

@@ -258,6 +258,17 @@ def test_near_copies_behind_an_unlike_head(spark):
     assert got == {i: i % 1000 for i in got}
 
 
+def test_near_copies_among_many_made_from_one_template(spark, monkeypatch):
+    """All texts fill one template and are nearly as alike as copies, in bands too large for one task."""
+    monkeypatch.setattr(near, "BLOCK", 300_000)
+    template, pick, rows = prose(72, 180).split(), random.Random(73), []
+    for i in range(800):
+        own, at = template + prose(10_000 + i, 20).split(), pick.sample(range(10, 170, 8), 2)
+        rows += [(i, " ".join(own)), (10_000 + i, " ".join(f"changed{i}" if k in at else w for k, w in enumerate(own)))]
+    got = {r.doc_id: r.class_id for r in near.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 0.86).collect()}
+    assert got == {i: i % 10_000 for i in got}
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, 105), (105, 103), (7, 7)]
     got = {r.id: r.component for r in graph.components(spark.createDataFrame(edges, "a long, b long")).collect()}
