@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -238,6 +239,12 @@ def test_lexicon_hit_counts(spark, folder):
     assert_same_rows(spark_rows(reports.lexicon_hit_counts(spark, folder)), want)
 
 
+def test_lexicon_hits_are_not_grouped_by_post(spark, folder):
+    """A group for each word of each post would fill the memory of a task."""
+    plan = reports.lexicon_hit_counts(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[id#\d+L?, word#", plan)
+
+
 def test_approx_distinct_authors_within_error(spark, folder):
     exact = defaultdict(set)
     for p in R.latest_posts(folder):
