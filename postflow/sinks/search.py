@@ -45,12 +45,17 @@ class SearchIndex:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
+    def missing(self, texts: DataFrame) -> DataFrame:
+        """The rows of ``texts`` whose (``id``, ``version``) is not indexed yet."""
+        # Spark would broadcast the keys of a store it takes for small, once for every batch.
+        stored = self._table("posts", POSTS).select("id", "version").hint("merge")
+        return texts.join(stored, ["id", "version"], "left_anti")
+
     def add(self, posts: DataFrame) -> None:
         """Index the distinct (``id``, ``text``) of ``posts`` that are not there yet; rows without a text are left out."""
         batch = uuid.uuid4().hex
         texts = posts.where("id IS NOT NULL AND text IS NOT NULL").select("id", F.xxhash64("text").alias("version"), "text").distinct()
-        new = texts.join(self._table("posts", POSTS).select("id", "version"), ["id", "version"], "left_anti")
-        found = new.withColumn("_found", words_of("text")).withColumn("words", F.size("_found").cast("bigint"))
+        found = self.missing(texts).withColumn("_found", words_of("text")).withColumn("words", F.size("_found").cast("bigint"))
         uses = found.select("id", "version", "words", F.explode("_found").alias("word")).groupBy("id", "version", "word").agg(
             F.count(F.lit(1)).alias("uses"), F.first("words").alias("words")
         )

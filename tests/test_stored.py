@@ -59,6 +59,15 @@ def test_search_of_an_index_that_grows(spark, tmp_path):
     assert _found(index.search(asked, 2)) == _ranked(kept, searches, 2)
 
 
+def test_keys_of_indexed_posts_are_never_broadcast(spark, tmp_path):
+    index = SearchIndex(spark, str(tmp_path))
+    rows = spark.createDataFrame([(1, "red boat"), (2, "blue boat")], "id long, text string")
+    index.add(rows.limit(1))
+    left = index.missing(rows.withColumn("version", F.xxhash64("text")))
+    assert [r.id for r in left.collect()] == [2]
+    assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lists_of_an_interrupted_batch_do_not_count(spark, tmp_path):
     index = SearchIndex(spark, str(tmp_path))
     posts = spark.createDataFrame([(1, "rain"), (2, "rain rain")], "id bigint, text string")
