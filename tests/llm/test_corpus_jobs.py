@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from postflow.llm import graph, language, near, packing, passages, pieces, privacy, quality, token_files, topk, units, warc
+from postflow.llm import graph, language, near, packing, passages, pieces, privacy, quality, staging, token_files, topk, units, warc
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "su", "no") for b in ("ban", "der", "fin", "gol", "hem", "pix", "zur")]
 SCHEMA = "doc_id long, text string, source string, lang string, score double, sequence_id string"
@@ -301,6 +301,34 @@ def test_shared_passages(spark, docs, none):
     assert passages.shared_passages(none).count() == 0
 
 
+def test_documents_that_may_be_named(spark):
+    docs = spark.range(-500, 20_000).selectExpr("id AS doc_id", "'text' AS text")
+    ids = spark.range(-500, 20_000, 7)
+    got = [r.doc_id for r in staging.maybe_among(docs, ids).collect()]
+    assert set(got) >= set(range(-500, 20_000, 7))
+    assert len(got) == len(set(got)) < 3_200
+
+
+def test_shared_seeds_are_worked_out_once(spark):
+    """The seeds are shuffled once, not once to count them and again to join the counts."""
+    held = spark.createDataFrame([(1, 5, 3, 0), (1, 4, 9, 0), (1, 4, 2, 0), (2, 4, 7, 0), (2, 4, 8, 0)], "seed long, doc_id long, pos int, width int")
+    shared = passages.shared_seeds(held)
+    assert sorted(map(tuple, shared.collect())) == [(1, 4, 2, 0, 4, 2), (1, 4, 9, 0, 4, 2), (1, 5, 3, 0, 4, 2)]
+    plan = shared._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan
+
+
+def test_passages_of_long_texts(spark, monkeypatch):
+    """Long texts send only the words around a chain, with the same passages found."""
+    passage = prose(110, 80)
+    rows = [(0, f"{prose(111, 300)} {passage} {prose(112, 200)}"), (1, f"{prose(113, 90)}\n\n{passage}  {prose(114, 150)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = passages.shared_passages(docs).collect()
+    monkeypatch.setattr(passages, "WHOLE", 100)
+    assert passages.shared_passages(docs).collect() == whole
+    assert [(r.doc_id, r.other_id) for r in whole] == [(1, 0)]
+
+
 def test_passages_around_other_text(spark):
     head, foot = prose(80, 60), prose(81, 60)
     rows = [(i, f"{head} {prose(82 + i, 100)} {foot}") for i in range(2)]
