@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm.graph import components
-from postflow.llm.staging import map_batches, read_table, staged, text_slices
+from postflow.llm.staging import map_batches, maybe_among, read_table, staged, text_slices
 from postflow.llm.words import M1, M2, mixed, run_hashes, word_hashes
 
 RUN = 5
@@ -274,17 +274,20 @@ def band_links(docs: DataFrame, texts: DataFrame, dealt: DataFrame, weights: np.
     """
     samples_of = lambda name: texts.select(F.col("id").alias(name), F.col("samples").alias(f"samples_{name}"))
     agree = F.aggregate(F.zip_with("samples_a", "samples_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    text = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     sizes = dealt.groupBy("band").agg(F.count("*").alias("size"), F.min("id").alias("head")).where("size > 1")
     members = staged(dealt.join(sizes, "band"), "near-copies")
     few = F.col("size") <= SMALL
     pairs = members.where(~few & (F.col("id") != F.col("head"))).select(F.col("head").alias("a"), F.col("id").alias("b"))
     pairs = pairs.unionByName(_small_groups(members.where(few))).distinct()
     pairs = pairs.join(samples_of("a"), "a").join(samples_of("b"), "b").where(agree >= LEAST_AGREEMENT * SAMPLES).select("a", "b")
+    pairs = staged(pairs, "near-copies")
+    compared = maybe_among(docs.select("doc_id", "text"), pairs.select(F.explode(F.array("a", "b"))))
+    text = lambda name: compared.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     found = compare(pairs.join(text("a"), "a").join(text("b"), "b"), weights)
     links = staged(found.where(F.col("similarity") >= similarity).select("a", "b"), "near-copies")
-    left = _divided(members.where(~few), links).join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
-    return links.unionByName(staged(group_links(left, weights, similarity), "near-copies"))
+    left = staged(_divided(members.where(~few), links), "near-copies")
+    texts_left = maybe_among(docs.select("doc_id", "text"), left.select("id")).withColumnRenamed("doc_id", "id")
+    return links.unionByName(staged(group_links(left.join(texts_left, "id"), weights, similarity), "near-copies"))
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
